@@ -92,7 +92,8 @@ def squared_distance(a, b) -> Column:
 
 
 def double_array_literal(values) -> Column:
-    return F.array(*[F.lit(float(x)).cast("double") for x in values])
+    """One literal ``array<double>`` node, however long the list."""
+    return F.lit([float(x) for x in values]).cast("array<double>")
 
 
 def nearest_centre(v, centres: list[list[float]]) -> Column:

@@ -39,14 +39,28 @@ from ..functions.vectors import (
 from . import cluster
 from .validity import READING_WIDTH, valid_readings
 
+# Vectors wider than this are summarised by exploding them to (pos, value).
+WIDE = 64
+
 
 def collect_maxima(valid: DataFrame, width: int, by_split: bool = True) -> dict[str, list[float]]:
-    """``{split: [M_0 .. M_{d-1}]}`` (or ``{'*': ...}`` over all rows)."""
+    """``{split: [M_0 .. M_{d-1}]}`` (or ``{'*': ...}`` over all rows).
+
+    Narrow vectors get one aggregate per position; wide ones are exploded to
+    ``(pos, x)`` so that the plan stays small.  Either way the shuffle carries
+    partial maxima only."""
     keys = ["split"] if by_split else []
     v = F.col("features")
-    aggs = F.array(*[F.max(F.abs(v[j])) for j in range(width)]).alias("m")
-    rows = (valid.groupBy(*keys).agg(aggs) if keys else valid.agg(aggs)).collect()
-    return {(r["split"] if by_split else "*"): [float(x) for x in r["m"]] for r in rows if r["m"] is not None}
+    if width <= WIDE:
+        aggs = F.array(*[F.max(F.abs(v[j])) for j in range(width)]).alias("m")
+        rows = (valid.groupBy(*keys).agg(aggs) if keys else valid.agg(aggs)).collect()
+        return {(r["split"] if by_split else "*"): [float(x) for x in r["m"]] for r in rows if r["m"] is not None}
+    cells = valid.select(*keys, F.posexplode(v).alias("pos", "x"))
+    per_pos = cells.groupBy(*keys, "pos").agg(F.max(F.abs("x")).alias("x"))
+    out: dict[str, list[float]] = {}
+    for r in per_pos.collect():
+        out.setdefault(r["split"] if by_split else "*", [0.0] * width)[r["pos"]] = float(r["x"])
+    return out
 
 
 def _divisor(maxima: dict[str, list[float]], split_col: Column) -> Column:
