@@ -7,15 +7,20 @@ evaluation.  Copies of an image (same pixels under a new id) count each time.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import metrics, neural, stats, validity
+from ..operators import metrics, neural, stats, training, validity
 from ..operators import features as feat
 from ..session import table, work_dir
 from ..sources import sinks
 
 
+# Workers of the digit classifier's data-parallel training.
+DIGIT_TRAINING = training.TrainSettings(workers=8)
+
+
 def _images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "digit_images")
 
@@ -130,3 +135,50 @@ def evaluate_digit_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_digit_mlp_on_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same report over the train split, as a check of fit rather than of generalisation."""
     return evaluate(spark, tables_dir, None, "train", None)
+
+
+def _examples(spark: SparkSession, tables_dir: str, split: str = "train") -> DataFrame:
+    ex = neural.pixel_examples(_valid(spark, tables_dir))
+    return ex.filter(F.col("split") == split)
+
+
+def minibatches(spark: SparkSession, tables_dir: str, workers: int = 8) -> DataFrame:
+    """Seeded placement of valid labelled train images into minibatches of 16 per worker."""
+    placed = training.minibatches(_examples(spark, tables_dir), workers)
+    return placed.select("image_id", "worker", "batch", "pos")
+
+
+def mlp_training_round(spark: SparkSession, tables_dir: str, workers: int = 8) -> DataFrame:
+    """One averaging round from the given network: each worker takes five
+    minibatch steps from the same parameters and the results are averaged."""
+    settings = training.TrainSettings(workers=workers)
+    net = neural.network_from_table(_layers(spark, tables_dir))
+    vel = [(np.zeros_like(w), np.zeros_like(b)) for w, b in net]
+    placed = training.place(_examples(spark, tables_dir), settings)
+    try:
+        avg = training.averaging_round(placed, net, vel, 0, settings)
+        out = work_dir(spark, "mlp_training_round")
+        sinks.commit(avg.select("layer", "unit", "bias", "weights"), f"{out}/network")
+    finally:
+        placed.unpersist()
+    return spark.read.parquet(f"{out}/network")
+
+
+def fit_network(spark: SparkSession, tables_dir: str, out_dir: str,
+                settings: training.TrainSettings = DIGIT_TRAINING) -> DataFrame:
+    """Train the digit classifier on valid labelled train images; the network is
+    published at ``out_dir/model`` and a restarted fit resumes from its last round."""
+    return training.fit(_examples(spark, tables_dir), settings, out_dir)
+
+
+def fit_digit_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the 784-500-100-10 classifier by data-parallel parameter averaging."""
+    return fit_network(spark, tables_dir, work_dir(spark, "fit_digit_mlp"))
+
+
+def digit_classifier_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on the train split, then report on the held-out test split; the
+    model, the predictions and the confusion counts are written."""
+    out = work_dir(spark, "digit_classifier_run")
+    model = fit_network(spark, tables_dir, out)
+    return evaluate(spark, tables_dir, model, "test", f"{out}/evaluation")

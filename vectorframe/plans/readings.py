@@ -257,3 +257,37 @@ def write_labeled_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         lines = spark.read.parquet(f"{out}/rows").filter(F.col("split") == split).select("line")
         sinks.commit(lines, f"{out}/text/{split}", fmt="text")
     return spark.read.parquet(f"{out}/rows")
+
+
+def train_day_classifier(spark: SparkSession, tables_dir: str, hidden: tuple[int, ...] = (16,),
+                         rounds_per_epoch: int = 2) -> DataFrame:
+    """Prepare the readings, train a perceptron telling high-demand days (first
+    target at least 0.5) from low ones on the train rows, and classify the use
+    rows.  Returns (day_id, actual, prediction) for use rows with a class.
+
+    The workers are as many as keep an epoch at ``rounds_per_epoch`` averaging
+    rounds, so the number of Spark jobs does not grow with the data; every
+    other setting is the digit classifier's."""
+    from ..operators import neural, training
+
+    out = work_dir(spark, "train_day_classifier")
+    sinks.commit(_prepared(spark, tables_dir), f"{out}/prepared")
+    prepared = spark.read.parquet(f"{out}/prepared")
+    flag = labels.class_flag("label")
+    defined = prepared.filter(flag.isNotNull()).withColumn("actual", flag.cast("int"))
+    train = defined.filter(F.col("split") == "train").select(
+        "day_id",
+        F.col("features").alias("x"),
+        F.array((1 - F.col("actual")).cast("double"), F.col("actual").cast("double")).alias("y"),
+    )
+    n_train = train.count()
+    width = WIDTH + 2
+    base = training.TrainSettings()
+    per_round = base.batch_size * base.averaging_frequency * rounds_per_epoch
+    settings = training.TrainSettings(
+        layers=(width, *hidden, 2), workers=max(base.workers, -(-n_train // per_round))
+    )
+    model = training.fit(train, settings, f"{out}/fit", id_col="day_id")
+    use = defined.filter(F.col("split") == "use")
+    scored = neural.predict(use, model, id_col="day_id", inputs="features", scale=1.0, keep=["actual"])
+    return scored.select("day_id", "actual", "prediction")

@@ -89,9 +89,10 @@ def first_line(lines: DataFrame) -> DataFrame:
     )
 
 
-def without_headers(lines: DataFrame) -> DataFrame:
-    """Lines of the given files minus those equal to their file's line 1."""
-    hdr, _ = bounded_broadcast(headers(lines))
+def without_headers(lines: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Lines of the given files minus those equal to their file's line 1
+    (taken from ``known`` (file_name, header) when given)."""
+    hdr, _ = bounded_broadcast(headers(lines) if known is None else known)
     joined = lines.join(hdr, "file_name", "left")
     is_header = F.col("header").isNotNull() & (F.col("line") == F.col("header"))
     return joined.filter(~is_header).drop("header")
@@ -176,13 +177,14 @@ def line_problem(values: Column, cells: Column) -> Column:
     )
 
 
-def typed_lines(lines: DataFrame, kinds: tuple[str, ...] = ("train", "use", "archive")) -> DataFrame:
+def typed_lines(lines: DataFrame, kinds: tuple[str, ...] = ("train", "use", "archive"),
+                headers: DataFrame | None = None) -> DataFrame:
     """Data lines of the given folder kinds with ``split``, ``features``,
     ``targets`` and ``reason`` (null for valid lines).  Headers of '.csv'
     files are dropped; archive files are tab-separated and have none."""
     kind = folder_kind()
     picked = lines.filter(kind.isin(*kinds)).withColumn("split", kind)
-    csv = without_headers(picked.filter(F.col("split") != "archive")).withColumn("_sep", F.lit(","))
+    csv = without_headers(picked.filter(F.col("split") != "archive"), headers).withColumn("_sep", F.lit(","))
     tsv = picked.filter(F.col("split") == "archive").withColumn("_sep", F.lit("\t"))
     both = csv.unionByName(tsv).withColumn("_cells", _separator_cells(F.col("_sep")))
     both = both.withColumn("_values", parse_cells(F.col("_cells")))
