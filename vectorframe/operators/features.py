@@ -28,11 +28,14 @@ from pyspark.sql import functions as F
 
 from ..functions.vectors import (
     divide_by_scalar,
+    divide_or_zero,
     double_array_literal,
     first_element,
     magnitude,
+    magnitude_of,
     nearest_centre,
     sphere_project,
+    sum_left,
     vector_append,
     vector_divide,
 )
@@ -73,8 +76,30 @@ def _divisor(maxima: dict[str, list[float]], split_col: Column) -> Column:
     return expr
 
 
+def _scaled_elements(maxima: dict[str, list[float]], split_col: Column) -> list[Column]:
+    """Unrolled ``x[j] / M[j]`` (0 where ``M[j] = 0``) with the row's split's maxima."""
+    width = len(next(iter(maxima.values())))
+    x = F.col("features")
+    out = []
+    for j in range(width):
+        if list(maxima) == ["*"]:
+            out.append(divide_or_zero(x[j], maxima["*"][j]))
+            continue
+        e = None
+        for split, m in maxima.items():
+            term = divide_or_zero(x[j], m[j])
+            e = F.when(split_col == split, term) if e is None else e.when(split_col == split, term)
+        out.append(e)
+    return out
+
+
 def scale_columns(valid: DataFrame, maxima: dict[str, list[float]], out: str = "s") -> DataFrame:
     """Divide each position by the split's (or the common) maxima; 0 where a maximum is 0."""
+    width = len(next(iter(maxima.values())))
+    if width <= WIDE:
+        names = [f"_x{j}" for j in range(width)]
+        staged = valid.select("*", *[e.alias(n) for e, n in zip(_scaled_elements(maxima, F.col("split")), names)])
+        return staged.withColumn(out, F.array(*[F.col(n) for n in names])).drop(*names)
     return valid.withColumn(out, vector_divide(F.col("features"), _divisor(maxima, F.col("split"))))
 
 
@@ -130,9 +155,8 @@ def fit_preparation(valid: DataFrame, id_col: str = "day_id", width: int = READI
     points = scale_columns(train.select(id_col, "split", "features"), maxima).select(id_col, "s")
     centres = cluster.kmeans_fit(points, k, id_col, "s", max_rounds)
     scope = valid if fit_on == "each" else train
-    z = _with_z(scale_columns(scope.select("split", "features"), maxima), centres)
-    max_m = z.agg(F.max(magnitude(F.col("z")))).collect()[0][0] or 0.0
-    return PreparedModel(maxima, centres, float(max_m))
+    max_m = _max_length(scope.select("split", "features"), maxima, centres)
+    return PreparedModel(maxima, centres, max_m)
 
 
 def _with_z(scaled: DataFrame, centres: list[list[float]]) -> DataFrame:
@@ -141,20 +165,62 @@ def _with_z(scaled: DataFrame, centres: list[list[float]]) -> DataFrame:
     )
 
 
+def _narrow_lengths(valid: DataFrame, model: PreparedModel, carry: list) -> DataFrame:
+    """``carry`` columns plus the unrolled ``z_0 .. z_d`` and ``m = |z|``.
+
+    Each step is its own projection over named columns, so every intermediate
+    value is computed once per row; whole-stage code generation fuses the
+    steps into one loop."""
+    width = len(next(iter(model.maxima.values())))
+    names = [f"_s{j}" for j in range(width)]
+    scaled = valid.select(*carry, *[e.alias(n) for e, n in zip(_scaled_elements(model.maxima, F.col("split")), names)])
+    keep = [F.col(c) for c in scaled.columns]
+    s_cols = [F.col(n) for n in names]
+    dists = [
+        sum_left([(x - F.lit(float(c))) * (x - F.lit(float(c))) for x, c in zip(s_cols, centre)]).alias(f"_d{i}")
+        for i, centre in enumerate(model.centres)
+    ]
+    with_d = scaled.select(*keep, *dists)
+    d_cols = [F.col(f"_d{i}") for i in range(len(model.centres))]
+    best = F.least(*d_cols) if len(d_cols) > 1 else d_cols[0]
+    cluster = None
+    for i, d in enumerate(d_cols):
+        cluster = F.when(d == best, F.lit(float(i))) if cluster is None else cluster.when(d == best, F.lit(float(i)))
+    with_c = with_d.select(*keep, cluster.alias(f"_s{width}"))
+    z = [F.col(f"_s{j}") for j in range(width + 1)]
+    return with_c.select(*[F.col(c) for c in with_c.columns], magnitude_of(z).alias("_m"))
+
+
 def apply_preparation(valid: DataFrame, model: PreparedModel, id_col: str = "day_id",
                       keep: tuple[str, ...] = ()) -> DataFrame:
     """(id, split, label, features, *keep) for every valid row, using fitted
-    statistics only: a narrow, per-row projection that needs no shuffle."""
-    z = _with_z(scale_columns(valid, model.maxima), model.centres)
-    m = magnitude(F.col("z"))
-    r = _relative(m, model.max_m)
-    return z.select(
-        F.col(id_col),
-        F.col("split"),
-        first_element("targets").alias("label"),
-        sphere_project(F.col("z"), r).alias("features"),
-        *keep,
-    )
+    statistics only: a narrow, per-row projection that needs no shuffle.
+    Narrow vectors are computed element by element in generated code."""
+    label = first_element("targets").alias("label")
+    width = len(next(iter(model.maxima.values())))
+    if width <= WIDE:
+        base = _narrow_lengths(valid, model, [F.col(id_col), F.col("split"), label, *[F.col(k) for k in keep]])
+        m = F.col("_m")
+        with_q = base.select("*", _relative(m, model.max_m).alias("_r"))
+        with_q = with_q.select("*", F.sqrt(F.lit(1.0) + F.col("_r") * F.col("_r")).alias("_q"))
+        z = [F.col(f"_s{j}") for j in range(width + 1)]
+        q, r = F.col("_q"), F.col("_r")
+        cells = [(zj / m) / q for zj in z] + [r / q]
+        zeros = F.array(*[F.lit(0.0) for _ in range(width + 2)])
+        features = F.when(m == 0, zeros).otherwise(F.array(*cells))
+        return with_q.select(F.col(id_col), F.col("split"), F.col("label"), features.alias("features"), *keep)
+    zdf = _with_z(scale_columns(valid, model.maxima), model.centres)
+    r = _relative(magnitude(F.col("z")), model.max_m)
+    return zdf.select(F.col(id_col), F.col("split"), label, sphere_project(F.col("z"), r).alias("features"), *keep)
+
+
+def _max_length(rows: DataFrame, maxima: dict[str, list[float]], centres: list[list[float]]) -> float:
+    width = len(next(iter(maxima.values())))
+    if width <= WIDE:
+        lengths = _narrow_lengths(rows, PreparedModel(maxima, centres, 0.0), [F.col("split")])
+        return float(lengths.agg(F.max("_m")).collect()[0][0] or 0.0)
+    z = _with_z(scale_columns(rows, maxima), centres)
+    return float(z.agg(F.max(magnitude(F.col("z")))).collect()[0][0] or 0.0)
 
 
 def prepare_features(readings: DataFrame, id_col: str = "day_id", width: int = READING_WIDTH, k: int = 2,
