@@ -41,14 +41,28 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     tagged = raw.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_size").alias("_size"),
         F.monotonically_increasing_id().alias("_mid"),
-        F.regexp_replace("value", "\r$", "").alias("line"),
+        F.col("value"),
+    )
+    blocks = tagged.groupBy("_path", "_block").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_mid").alias("_first"),
+        F.sum(F.octet_length("value") + 1).alias("_bytes"),
+        F.max("_size").alias("_size"),
     )
-    blocks = tagged.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     from pyspark.sql import Window
 
-    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    file_w = Window.partitionBy("_path")
+    before = file_w.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # The line reader drops a UTF-8 byte-order mark at the start of a file.  The
+    # file's size tells whether there was one: it exceeds the bytes of its lines
+    # and line feeds by 3 (or by 2 when the last line has no line feed).
+    offsets = blocks.select(
+        "_path", "_block", "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+        (F.col("_size") - F.sum("_bytes").over(file_w)).isin(2, 3).alias("_bom"),
+    )
     small, _ = bounded_broadcast(offsets)
     root = _qualified(spark, folder) + "/"
     # The scan reports percent-encoded URIs; decode them ('+' stays '+') and
@@ -56,10 +70,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     decoded = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
     path = F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
     rel = F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)
+    line_no = F.col("_off") + F.col("_mid") - F.col("_first") + 1
+    text = F.regexp_replace("value", "\r$", "")
     return tagged.join(small, ["_path", "_block"]).select(
         rel.alias("file_name"),
-        (F.col("_off") + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
-        "line",
+        line_no.alias("line_no"),
+        F.when((line_no == 1) & F.col("_bom"), F.concat(F.lit("\ufeff"), text)).otherwise(text).alias("line"),
     )
 
 
