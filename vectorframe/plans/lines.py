@@ -102,10 +102,18 @@ def readings_from_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def run_prepare_features_from_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Text lines to labelled vectors: headers dropped, lines parsed, bad lines
-    quarantined, rows prepared and published per split under ``out_dir``."""
+    quarantined, rows prepared and published per split under ``out_dir``.
+
+    The lines are parsed once: valid readings and quarantined lines are
+    written as tables first, and the preparation's several passes read the
+    typed readings rather than the text."""
     spark = lines.sparkSession
-    readings, problems = readings_from_lines(lines)
+    typed = src.typed_lines(lines, ("train", "use"))
+    sinks.commit(typed.select("line_id", "split", "features", "targets", "reason"), f"{out_dir}/typed")
+    typed = spark.read.parquet(f"{out_dir}/typed")
+    problems = typed.filter(F.col("reason").isNotNull()).select("line_id", "split", "reason")
     sinks.commit(problems, f"{out_dir}/quarantine")
+    readings = typed.filter(F.col("reason").isNull()).select("line_id", "split", "features", "targets")
     prepared = feat.prepare_features(readings, id_col="line_id")
     for split in ("train", "use"):
         sinks.commit(prepared.filter(F.col("split") == split), f"{out_dir}/{split}")

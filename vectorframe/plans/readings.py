@@ -163,17 +163,18 @@ def labeled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_prepare_features(readings: DataFrame, out_dir: str, fit_on: str = "each",
                          id_col: str = "day_id") -> DataFrame:
-    """Prepare features and publish ``train``, ``use`` and ``quarantine`` under
-    ``out_dir``, each atomically.  Rerunning into the same ``out_dir`` keeps
+    """Prepare features and publish them under ``out_dir``: the train and use
+    rows as the two folders ``prepared/split=train`` and ``prepared/split=use``,
+    and the invalid rows with their reason as ``quarantine``, each atomically.  Rerunning into the same ``out_dir`` keeps
     what an earlier run already published and writes the rest, so a stopped
     run never leaves partial or doubled output.  Returns the published rows."""
     spark = readings.sparkSession
     quarantine = validity.reading_problems(readings, id_col)
     sinks.commit(quarantine, f"{out_dir}/quarantine")
     prepared = feat.prepare_features(readings, id_col=id_col, fit_on=fit_on)
-    for split in ("train", "use"):
-        sinks.commit(prepared.filter(F.col("split") == split), f"{out_dir}/{split}")
-    return spark.read.parquet(f"{out_dir}/train").unionByName(spark.read.parquet(f"{out_dir}/use"))
+    # One pass writes both outputs: prepared/split=train and prepared/split=use.
+    sinks.commit(prepared, f"{out_dir}/prepared", partition_by=["split"])
+    return spark.read.parquet(f"{out_dir}/prepared").select(id_col, "split", "label", "features")
 
 
 def prepare_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,3 +292,23 @@ def train_day_classifier(spark: SparkSession, tables_dir: str, hidden: tuple[int
     use = defined.filter(F.col("split") == "use")
     scored = neural.predict(use, model, id_col="day_id", inputs="features", scale=1.0, keep=["actual"])
     return scored.select("day_id", "actual", "prediction")
+
+
+def reading_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings delivered again: rows with the same meter, day, features and
+    targets as an earlier delivery.  One row per repeated delivery with the id
+    of the first one (earliest loaded_at, then smallest day_id) and the number
+    of deliveries.  The groups are keyed by meter *and* day, so they stay small
+    however hot a meter is."""
+    r = _readings(spark, tables_dir)
+    key = ["meter_id", "day", "features", "targets"]
+    first = F.min_by(F.col("day_id"), F.struct("loaded_at", "day_id"))
+    groups = r.groupBy(*key).agg(
+        first.alias("first_day_id"),
+        F.count(F.lit(1)).alias("deliveries"),
+        F.collect_list("day_id").alias("ids"),
+    ).filter(F.col("deliveries") > 1)
+    return groups.select(
+        F.explode(F.array_remove("ids", F.col("first_day_id"))).alias("day_id"),
+        "meter_id", "day", "first_day_id", "deliveries",
+    )

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.cells import parse_cells, split_cells
+from ..functions.cells import line_cells, parse_line
 from ..functions.vectors import INF, feature_slice, target_slice
 from ..session import bounded_broadcast
 
@@ -134,8 +134,12 @@ def drop_header_lines(lines: DataFrame) -> DataFrame:
     return without_headers(lines.filter(is_csv())).select("line_id", "file_name", "line")
 
 
-def _separator_cells(sep_col: Column, line: str = "line") -> Column:
-    return F.when(sep_col == ",", split_cells(line, ",")).otherwise(split_cells(line, "\t"))
+def _parse_by(sep_col: Column, line: str = "line") -> Column:
+    return F.when(sep_col == ",", parse_line(line, ",")).otherwise(parse_line(line, "\t"))
+
+
+def _cells_by(sep_col: Column, line: str = "line") -> Column:
+    return F.when(sep_col == ",", line_cells(line, ",")).otherwise(line_cells(line, "\t"))
 
 
 def parse_vectors(lines: DataFrame) -> DataFrame:
@@ -144,19 +148,17 @@ def parse_vectors(lines: DataFrame) -> DataFrame:
     csv = without_headers(lines.filter(is_csv())).withColumn("_sep", F.lit(","))
     txt = lines.filter(F.col("file_name").endswith(".txt")).withColumn("_sep", F.lit("\t"))
     both = csv.unionByName(txt)
-    return both.select(
-        "line_id", "file_name", "line_no", parse_cells(_separator_cells(F.col("_sep"))).alias("values")
-    )
+    return both.select("line_id", "file_name", "line_no", _parse_by(F.col("_sep")).alias("values"))
 
 
 def parse_keyed_vectors(lines: DataFrame) -> DataFrame:
     """Station profile lines: (line_id, name, values) with the name exactly as written."""
     prof = lines.filter(F.col("file_name").contains("/profiles/"))
-    cells = split_cells("line", "\t")
+    rest = F.coalesce(F.get(F.split(F.col("line"), "\t", 2), 1), F.lit(""))
     return prof.select(
         "line_id",
         F.split(F.col("line"), "\t", 2)[0].alias("name"),
-        parse_cells(F.slice(cells, 2, F.greatest(F.size(cells) - 1, F.lit(0)))).alias("values"),
+        parse_line(rest, "\t").alias("values"),
     )
 
 
@@ -202,8 +204,8 @@ def typed_lines(lines: DataFrame, kinds: tuple[str, ...] = ("train", "use", "arc
     picked = lines.filter(kind.isin(*kinds)).withColumn("split", kind)
     csv = without_headers(picked.filter(F.col("split") != "archive"), headers).withColumn("_sep", F.lit(","))
     tsv = picked.filter(F.col("split") == "archive").withColumn("_sep", F.lit("\t"))
-    both = csv.unionByName(tsv).withColumn("_cells", _separator_cells(F.col("_sep")))
-    both = both.withColumn("_values", parse_cells(F.col("_cells")))
+    both = csv.unionByName(tsv).withColumn("_cells", _cells_by(F.col("_sep")))
+    both = both.withColumn("_values", _parse_by(F.col("_sep")))
     problem = line_problem(F.col("_values"), F.col("_cells"))
     return both.select(
         "line_id",
