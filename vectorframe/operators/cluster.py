@@ -53,29 +53,28 @@ def _nearest(values: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _partial_sums(vector: str, fits: dict[int, list[list[float]]]):
-    """An Arrow batch function: per batch and k, each cluster's point count and
-    coordinate sums.  The output is k rows per batch at most, so the shuffle
+    """An Arrow batch function: per task and k, each cluster's point count and
+    coordinate sums.  The output is at most k rows per task, so the shuffle
     that follows carries partial aggregates only."""
     plan = {k: np.asarray(c, dtype=float) for k, c in fits.items()}
+    width = len(next(iter(plan.values()))[0])
 
     def run(batches):
+        counts = {k: np.zeros(k, dtype=np.int64) for k in plan}
+        sums = {k: np.zeros((k, width)) for k in plan}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            col_ = batch.column(vector)
-            width = len(next(iter(plan.values()))[0])
-            values = col_.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-            ks, clusters, counts, sums = [], [], [], []
+            values = batch.column(vector).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
             for k, centres in plan.items():
                 idx, _ = _nearest(values, centres)
-                n = np.bincount(idx, minlength=k)
-                for c in np.nonzero(n)[0]:
-                    ks.append(k)
-                    clusters.append(int(c))
-                    counts.append(int(n[c]))
-                    sums.append(values[idx == c].sum(axis=0).tolist())
+                counts[k] += np.bincount(idx, minlength=k)
+                sums[k] += np.stack([np.bincount(idx, weights=values[:, j], minlength=k) for j in range(width)], axis=1)
+        rows = [(k, int(c), int(counts[k][c]), sums[k][c].tolist()) for k in plan for c in np.nonzero(counts[k])[0]]
+        if rows:
             yield pa.RecordBatch.from_pydict(
-                {"k": ks, "cluster": clusters, "n": counts, "sums": sums},
+                {"k": [r[0] for r in rows], "cluster": [r[1] for r in rows],
+                 "n": [r[2] for r in rows], "sums": [r[3] for r in rows]},
                 schema=_PARTIAL_SCHEMA,
             )
 
@@ -120,7 +119,13 @@ def kmeans_fit_many(points: DataFrame, starts: dict[int, list[list[float]]], vec
     if not starts:
         return {}
     width = len(next(iter(starts.values()))[0])
-    points = points.select(col(vector).alias("_v")).persist(StorageLevel.MEMORY_AND_DISK)
+    points = points.select(col(vector).alias("_v"))
+    # The points are read once per round: keep them, spread over at least as
+    # many partitions as there are cores (large inputs already have more).
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < cores:
+        points = points.repartition(cores)
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         active = {k: [list(c) for c in cs] for k, cs in starts.items()}
         done: dict[int, tuple[list[list[float]], int]] = {}
