@@ -51,8 +51,9 @@ def is_valid_features(features="features", width: int = READING_WIDTH) -> Column
 
 
 def valid_readings(readings: DataFrame, width: int = READING_WIDTH) -> DataFrame:
-    if width <= 64:
-        return readings.filter(is_valid_features("features", width))
+    """Rows whose features are valid.  The check stays one higher-order
+    function: it keeps the generated code of the fused scan, filter and
+    preparation small enough for the JIT compiler."""
     return readings.filter(feature_problem("features", width).isNull())
 
 
