@@ -35,6 +35,7 @@ def test_header_lines_dropped_wherever_they_repeat(spark):
 
 def test_cell_grammar(spark):
     nan = float("nan")
+    # Made-up lines, deliberately malformed, for this test.
     files = {
         "d/train/a.csv": [
             "h",

@@ -27,7 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.vectors import col, nearest_centre, nearest_distance
+from ..functions.vectors import col, nearest_centre
 
 ROUND_DIGITS = 9
 
@@ -62,19 +62,22 @@ def _partial_sums(vector: str, fits: dict[int, list[list[float]]]):
     def run(batches):
         counts = {k: np.zeros(k, dtype=np.int64) for k in plan}
         sums = {k: np.zeros((k, width)) for k in plan}
+        costs = {k: np.zeros(k) for k in plan}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             values = batch.column(vector).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
             for k, centres in plan.items():
-                idx, _ = _nearest(values, centres)
+                idx, dist = _nearest(values, centres)
                 counts[k] += np.bincount(idx, minlength=k)
+                costs[k] += np.bincount(idx, weights=dist, minlength=k)
                 sums[k] += np.stack([np.bincount(idx, weights=values[:, j], minlength=k) for j in range(width)], axis=1)
-        rows = [(k, int(c), int(counts[k][c]), sums[k][c].tolist()) for k in plan for c in np.nonzero(counts[k])[0]]
+        rows = [(k, int(c), int(counts[k][c]), sums[k][c].tolist(), float(costs[k][c]))
+                for k in plan for c in np.nonzero(counts[k])[0]]
         if rows:
             yield pa.RecordBatch.from_pydict(
                 {"k": [r[0] for r in rows], "cluster": [r[1] for r in rows],
-                 "n": [r[2] for r in rows], "sums": [r[3] for r in rows]},
+                 "n": [r[2] for r in rows], "sums": [r[3] for r in rows], "cost": [r[4] for r in rows]},
                 schema=_PARTIAL_SCHEMA,
             )
 
@@ -82,8 +85,14 @@ def _partial_sums(vector: str, fits: dict[int, list[list[float]]]):
 
 
 _PARTIAL_SCHEMA = pa.schema(
-    [("k", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64()), ("sums", pa.list_(pa.float64()))]
+    [("k", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64()), ("sums", pa.list_(pa.float64())),
+     ("cost", pa.float64())]
 )
+_PARTIAL_DDL = "k int, cluster int, n bigint, sums array<double>, cost double"
+
+
+def _partials(points: DataFrame, vector: str, fits: dict[int, list[list[float]]]) -> DataFrame:
+    return points.select(vector).mapInArrow(_partial_sums(vector, fits), _PARTIAL_DDL)
 
 
 def _lloyd_round(points: DataFrame, vector: str, fits: dict[int, list[list[float]]], width: int):
@@ -92,9 +101,7 @@ def _lloyd_round(points: DataFrame, vector: str, fits: dict[int, list[list[float
     Assignment and partial sums run as a vectorised NumPy kernel over Arrow
     batches; the mean of each cluster is finished in Spark and rounded there.
     Returns ``{k: {cluster: [rounded mean per position]}}`` for clusters with points."""
-    partial = points.select(vector).mapInArrow(
-        _partial_sums(vector, fits), "k int, cluster int, n bigint, sums array<double>"
-    )
+    partial = _partials(points, vector, fits)
     cells = partial.select("k", "cluster", "n", F.posexplode("sums").alias("pos", "x"))
     per_pos = cells.groupBy("k", "cluster", "pos").agg(
         F.round(F.sum("x") / F.sum("n"), ROUND_DIGITS).alias("x")
@@ -170,27 +177,27 @@ def kmeans_assign(df: DataFrame, centres: list[list[float]], vector: str = "s")
 
 
 def kmeans_cost(points: DataFrame, centres: list[list[float]], vector: str = "s") -> DataFrame:
-    """One row: the sum of squared distances to the nearest centre."""
-    return points.agg(F.sum(nearest_distance(F.col(vector), centres)).alias("cost"))
+    """One row: the sum of squared distances to the nearest centre (summed per
+    task in the NumPy kernel, then across tasks)."""
+    k = len(centres)
+    return _partials(points, vector, {k: centres}).agg(F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cost"))
 
 
 def kmeans_cost_by_k(points: DataFrame, ks: range = range(2, 9), id_col: str = "day_id",
                      vector: str = "s", max_rounds: int = 20) -> DataFrame:
-    """Cost and rounds for each k that has at least k points; fitted in lock step."""
+    """Cost and rounds for each k that has at least k points; fitted in lock
+    step, and the costs of all fits summed in one more pass."""
     spark = points.sparkSession
     first = start_centres(points, max(ks), id_col, vector)
     starts = {k: first[:k] for k in ks if len(first) >= k}
     fits = kmeans_fit_many(points, starts, vector, max_rounds)
     if not fits:
         return spark.createDataFrame([], "k int, cost double, rounds int")
-    costs = points.agg(
-        *[F.sum(nearest_distance(F.col(vector), c)).alias(f"c{k}") for k, (c, _) in fits.items()]
-    )
-    rows = F.array(
-        *[F.struct(F.lit(k).alias("k"), F.col(f"c{k}").alias("cost"), F.lit(r).alias("rounds"))
-          for k, (_, r) in fits.items()]
+    costs = _partials(points, vector, {k: c for k, (c, _) in fits.items()}).groupBy("k").agg(
+        F.sum("cost").alias("cost")
     )
-    return costs.select(F.inline(rows))
+    rounds = spark.createDataFrame([(k, r) for k, (_, r) in fits.items()], "k int, rounds int")
+    return costs.join(rounds, "k").select("k", "cost", "rounds")
 
 
 def kmeans_fit_parallel(points: DataFrame, k: int = 2, vector: str = "s", seed: int = 12345,

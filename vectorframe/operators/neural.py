@@ -21,7 +21,7 @@ PIXEL_SCALE = 255.0
 
 def network_from_table(layers: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
     """``[(W, b), ...]`` per layer in order; ``W`` is (units, inputs).  Copies
-    of a unit are equal by contract, so any one of them is kept."""
+    of a unit are exact duplicates, so any one of them is kept."""
     rows = layers.select("layer", "unit", "bias", "weights").dropDuplicates(["layer", "unit"]).collect()
     by_layer: dict[int, list] = {}
     for r in rows:
