@@ -147,11 +147,13 @@ def target_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def positive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train readings of the positive class: first target at least 0.5 (not NaN)."""
     train = _readings(spark, tables_dir).filter(F.col("split") == "train")
     return labels.positive_rows(train).select("day_id")
 
 
 def negative_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train readings of the negative class: first target below 0.5."""
     train = _readings(spark, tables_dir).filter(F.col("split") == "train")
     return labels.negative_rows(train).select("day_id")
 
