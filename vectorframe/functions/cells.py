@@ -19,59 +19,11 @@ from pyspark.sql import functions as F
 
 from .vectors import col
 
-# Regular expressions of the cell grammar (Java syntax, matched on the whole cell).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_PATTERN = r"^[+-]?(NaN|Infinity)$"
-# Characters with code 32 or below at either end of a cell.
-EDGE_CONTROL_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
-
-
-def trim_cell(c) -> Column:
-    return F.regexp_replace(col(c), EDGE_CONTROL_PATTERN, "")
-
-
-def is_number(c) -> Column:
-    """True when the (trimmed) cell follows the grammar above."""
-    c = col(c)
-    return c.rlike(DECIMAL_PATTERN) | c.rlike(SPECIAL_PATTERN)
-
-
-def cell_value(c) -> Column:
-    """The double of a trimmed cell, or null when it is not a number."""
-    c = col(c)
-    return (
-        F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
-        .when(c.rlike(r"^[+-]?NaN$"), F.lit(float("nan")))
-        .when(c.rlike(r"^\+?Infinity$"), F.lit(float("inf")))
-        .when(c == "-Infinity", F.lit(float("-inf")))
-    )
-
-
-def split_cells(line, sep: str) -> Column:
-    """Cut a line at ``sep`` and drop trailing empty cells (cells are not yet
-    trimmed, so a trailing cell holding only spaces is kept).  A line with no
-    cells left gives an empty array."""
-    line = col(line)
-    esc = "\\t" if sep == "\t" else "\\" + sep if sep in ".[]{}()*+?^$|\\" else sep
-    stripped = F.regexp_replace(line, f"({esc})+$", "")
-    cells = F.split(stripped, esc, -1)
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(cells)
-
-
-def parse_cells(cells) -> Column:
-    """``array<double>`` of the trimmed cells when every cell is a number,
-    else null; an empty cell list also gives null."""
-    trimmed = F.transform(col(cells), trim_cell)
-    ok = (F.size(trimmed) > 0) & F.forall(trimmed, is_number)
-    return F.when(ok, F.transform(trimmed, cell_value))
-
-
-# Whole-line parsing ---------------------------------------------------------------
-#
 # A line is checked against the grammar with one regular expression, and the
 # cells of a valid line are converted with plain string functions, so that no
 # regular expression runs per cell.
 
+# One number of the grammar: a decimal, or NaN / Infinity with an optional sign.
 NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?:NaN|Infinity)"
 # All characters with code 32 or below, trimmed from both ends of a cell.
 CONTROL_CHARS = "".join(chr(c) for c in range(33))
@@ -83,7 +35,7 @@ def _escape(sep: str) -> str:
 
 def strip_trailing(line, sep: str) -> Column:
     """The line without separators at its end (trailing empty cells)."""
-    return F.regexp_replace(col(line), f"({_escape(sep)})+$", "")
+    return F.regexp_replace(col(line), f"({_escape(sep)})+\\z", "")
 
 
 def line_cells(line, sep: str) -> Column:

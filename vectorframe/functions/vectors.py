@@ -157,31 +157,3 @@ def magnitude_of(xs: list[Column]) -> Column:
 def divide_or_zero(x: Column, m: float) -> Column:
     """``x / m`` for a literal ``m``, 0 when ``m`` is 0."""
     return F.lit(0.0) if m == 0 else x / F.lit(float(m))
-
-
-def nearest_of(xs: list[Column], centres: list[list[float]]) -> Column:
-    """Index of the nearest centre (ties to the lower index) of an unrolled vector."""
-    dists = [sum_left([(x - F.lit(float(c))) * (x - F.lit(float(c))) for x, c in zip(xs, centre)])
-             for centre in centres]
-    if len(dists) == 1:
-        return F.lit(0)
-    best = F.least(*dists)
-    out = None
-    for i, d in enumerate(dists):
-        out = F.when(d == best, F.lit(i)) if out is None else out.when(d == best, F.lit(i))
-    return out
-
-
-def nearest_distance_of(xs: list[Column], centres: list[list[float]]) -> Column:
-    dists = [sum_left([(x - F.lit(float(c))) * (x - F.lit(float(c))) for x, c in zip(xs, centre)])
-             for centre in centres]
-    return dists[0] if len(dists) == 1 else F.least(*dists)
-
-
-def sphere_project_of(zs: list[Column], r: Column) -> Column:
-    """Unrolled :func:`sphere_project`."""
-    m = magnitude_of(zs)
-    q = F.sqrt(F.lit(1.0) + r * r)
-    cells = [(z / m) / q for z in zs] + [r / q]
-    zeros = F.array(*[F.lit(0.0) for _ in range(len(zs) + 1)])
-    return F.when(m == 0, zeros).otherwise(F.array(*cells))

@@ -71,7 +71,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     path = F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
     rel = F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)
     line_no = F.col("_off") + F.col("_mid") - F.col("_first") + 1
-    text = F.regexp_replace("value", "\r$", "")
+    text = F.regexp_replace("value", "\r\\z", "")
     return tagged.join(small, ["_path", "_block"]).select(
         rel.alias("file_name"),
         line_no.alias("line_no"),
