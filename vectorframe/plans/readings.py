@@ -314,3 +314,23 @@ def reading_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.explode(F.array_remove("ids", F.col("first_day_id"))).alias("day_id"),
         "meter_id", "day", "first_day_id", "deliveries",
     )
+
+
+# Lateness classes of a reading's arrival, in days after its day (lower bounds).
+LATENESS_CLASSES = [(0, "same or next day"), (2, "2-29 days"), (30, "30-99 days"), (100, "100-199 days"),
+                    (200, "200 days or more")]
+
+
+def late_reading_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per split by how many days after their day they arrived, with
+    the largest delay seen; the basis for choosing a watermark for the
+    streaming jobs.  One partially aggregated pass."""
+    r = _readings(spark, tables_dir)
+    days = F.datediff(F.to_date("loaded_at"), F.col("day"))
+    label = None
+    for lower, name in reversed(LATENESS_CLASSES):
+        label = F.when(days >= lower, F.lit(name)) if label is None else label.when(days >= lower, F.lit(name))
+    label = label.otherwise(F.lit("before its day"))
+    return r.groupBy("split", label.alias("lateness")).agg(
+        F.count(F.lit(1)).alias("n"), F.max(days).cast("int").alias("max_days")
+    )
