@@ -95,4 +95,4 @@ mm AS (SELECT *, sqrt(list_reduce(list_transform(z, lambda x: x * x), lambda a,
 top AS (SELECT max(m) AS top FROM mm ),
 rr AS (SELECT mm.*, CASE WHEN top.top = 0 THEN 0.0 ELSE m / top.top END AS r FROM mm CROSS JOIN top),
 prep AS (SELECT day_id, split, targets[1] AS label, targets, CASE WHEN m = 0 THEN list_transform(range(13), lambda i: 0.0::DOUBLE) ELSE list_transform(list_append(list_transform(z, lambda x: x / m), r), lambda y: y / sqrt(1 + r * r)) END AS features FROM rr)
-SELECT day_id, CASE WHEN label >= 0.5 THEN 1.0 ELSE 0.0 END AS label, features FROM prep WHERE split = 'train' AND label IS NOT NULL AND NOT isnan(label)
+SELECT day_id, CASE WHEN label >= 0.5 THEN 1.0 ELSE 0.0 END::DOUBLE AS label, features FROM prep WHERE split = 'train' AND label IS NOT NULL AND NOT isnan(label)
