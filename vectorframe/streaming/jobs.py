@@ -179,11 +179,15 @@ def start_ingest_lines(lines: DataFrame, out_dir: str, until_done: bool = True)
         ready = todo.filter(kind == "archive").unionByName(todo.filter(csv).join(known, "file_name", "left_semi"))
         sinks.commit(waiting, f"{out_dir}/pending/{tag}")
         all_headers = spark.read.parquet(f"{out_dir}/headers").select("file_name", F.col("line").alias("header"))
-        typed = src.typed_lines(ready, headers=all_headers)
-        sinks.commit(typed.filter(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason"),
-                     f"{out_dir}/quarantine/{tag}")
-        sinks.commit(typed.filter(F.col("reason").isNull()).select("line_id", "file_name", "split", "features", "targets"),
-                     f"{out_dir}/rows/{tag}")
+        # Parsed once per micro-batch (a bounded amount), used by both outputs.
+        typed = src.typed_lines(ready, headers=all_headers).persist()
+        try:
+            bad = typed.filter(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason")
+            sinks.commit(bad, f"{out_dir}/quarantine/{tag}")
+            good = typed.filter(F.col("reason").isNull()).select("line_id", "file_name", "split", "features", "targets")
+            sinks.commit(good, f"{out_dir}/rows/{tag}")
+        finally:
+            typed.unpersist()
 
     return _run(lines.writeStream.foreachBatch(write), out_dir, until_done)
 
