@@ -334,3 +334,24 @@ def late_reading_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.groupBy("split", label.alias("lateness")).agg(
         F.count(F.lit(1)).alias("n"), F.max(days).cast("int").alias("max_days")
     )
+
+
+def meter_column_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter with valid readings in both splits: the Euclidean distance
+    between its use and train column means, and the readings behind each mean.
+    Meters whose readings shift after the split date stand out.  The means are
+    partial aggregates per (meter, split), so a hot meter is combined map-side;
+    the two splits are then paired per meter."""
+    valid = _valid(spark, tables_dir)
+    v = F.col("features")
+    means = valid.groupBy("meter_id", "split").agg(
+        F.count(F.lit(1)).alias("n"), F.array(*[F.avg(v[j]) for j in range(WIDTH)]).alias("mean")
+    )
+    train = means.filter(F.col("split") == "train").select(
+        "meter_id", F.col("n").alias("n_train"), F.col("mean").alias("train_mean"))
+    use = means.filter(F.col("split") == "use").select("meter_id", F.col("n").alias("n_use"), F.col("mean").alias("use_mean"))
+    paired = train.join(use, "meter_id")
+    diff = F.aggregate(
+        F.zip_with("use_mean", "train_mean", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
+    )
+    return paired.select("meter_id", "n_train", "n_use", F.sqrt(diff).alias("distance"))
