@@ -88,3 +88,28 @@ def test_score_log_latest_wins_across_batches(spark, tiny_dir, scratch):
     got = jobs.score_log_metrics_result(spark, out)
     want = scores.score_log_metrics(spark, tiny_dir)
     assert canonical(got.collect()) == canonical(want.collect())
+
+
+def test_digit_predictions_and_confusion_across_batches(spark, tiny_dir, scratch):
+    from vectorframe.operators import neural
+    from vectorframe.plans import digits
+
+    images = table(spark, tiny_dir, "digit_images")
+    landing = os.path.join(scratch, "images")
+    drop_files(images, landing, [F.pmod(F.col("image_id"), F.lit(3)) == k for k in range(3)])
+    net = neural.network_from_table(table(spark, tiny_dir, "mlp_layers"))
+
+    def stream():
+        return spark.readStream.schema(images.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+
+    out = os.path.join(scratch, "preds")
+    jobs.start_digit_predictions(stream(), net, out)
+    got = spark.read.parquet(f"{out}/predictions")
+    want = digits.scored(spark, tiny_dir).select("image_id", "probs", "prediction")
+    assert canonical(got.collect()) == canonical(want.collect())
+
+    out2 = os.path.join(scratch, "confusion")
+    jobs.start_confusion_counts(stream(), net, out2)
+    got2 = jobs.confusion_counts_result(spark, out2)
+    want2 = digits.confusion_matrix(spark, tiny_dir)
+    assert canonical(got2.collect()) == canonical(want2.collect())
