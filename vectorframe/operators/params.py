@@ -27,9 +27,10 @@ def _element_sum(arrays):
 def average_parameters(params: DataFrame, key: list[str] = KEY) -> DataFrame:
     """``(key..., n_workers, bias, weights)``: element-wise means over distinct
     workers.  Fails when copies of a unit differ in width."""
-    copies = params.groupBy(*key).agg(
-        F.array_distinct(F.collect_list(F.struct("worker_id", "bias", "weights"))).alias("copies")
-    )
+    # Copies sent twice are dropped first, combined map-side however many there
+    # are, so each unit's group below holds one row per worker.
+    unique = params.groupBy("worker_id", *key).agg(F.first("bias").alias("bias"), F.first("weights").alias("weights"))
+    copies = unique.groupBy(*key).agg(F.collect_list(F.struct("worker_id", "bias", "weights")).alias("copies"))
     workers = F.col("copies")
     widths = F.transform(workers, lambda c: F.size(c["weights"]))
     n = F.size(F.array_distinct(F.transform(workers, lambda c: c["worker_id"])))
@@ -57,7 +58,7 @@ def worker_param_drift(params: DataFrame, key: list[str] = KEY) -> DataFrame:
     per unit and round; adaptive execution broadcasts them when they are small
     and otherwise joins on (round, layer, unit), whose groups hold one row per
     worker."""
-    unique = params.dropDuplicates(["worker_id", *key])
+    unique = params.groupBy("worker_id", *key).agg(F.first("bias").alias("bias"), F.first("weights").alias("weights"))
     avg = average_parameters(unique, key).select(
         *key, F.col("bias").alias("avg_bias"), F.col("weights").alias("avg_weights")
     )

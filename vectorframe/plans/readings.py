@@ -300,19 +300,24 @@ def reading_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings delivered again: rows with the same meter, day, features and
     targets as an earlier delivery.  One row per repeated delivery with the id
     of the first one (earliest loaded_at, then smallest day_id) and the number
-    of deliveries.  The groups are keyed by meter *and* day, so they stay small
-    however hot a meter is."""
+    of deliveries.
+
+    Each group of deliveries is first reduced to its first id and its count by
+    a partially aggregated ``groupBy``, so even a group holding a large share
+    of all rows is combined map-side; the repeated deliveries are then found
+    by a null-safe join back to the readings, where adaptive execution splits
+    a hot group across tasks."""
     r = _readings(spark, tables_dir)
     key = ["meter_id", "day", "features", "targets"]
     first = F.min_by(F.col("day_id"), F.struct("loaded_at", "day_id"))
-    groups = r.groupBy(*key).agg(
-        first.alias("first_day_id"),
-        F.count(F.lit(1)).alias("deliveries"),
-        F.collect_list("day_id").alias("ids"),
-    ).filter(F.col("deliveries") > 1)
-    return groups.select(
-        F.explode(F.array_remove("ids", F.col("first_day_id"))).alias("day_id"),
-        "meter_id", "day", "first_day_id", "deliveries",
+    groups = r.groupBy(*key).agg(first.alias("first_day_id"), F.count(F.lit(1)).alias("deliveries")).filter(
+        F.col("deliveries") > 1
+    )
+    g = groups.select(*[F.col(k).alias(f"g_{k}") for k in key], "first_day_id", "deliveries")
+    cond = [r[k].eqNullSafe(g[f"g_{k}"]) for k in key]
+    joined = r.join(g, cond)
+    return joined.filter(F.col("day_id") != F.col("first_day_id")).select(
+        "day_id", "meter_id", "day", "first_day_id", "deliveries"
     )
 
 
