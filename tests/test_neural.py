@@ -105,12 +105,12 @@ def test_minibatch_placement(spark):
         assert [bt * 16 + p for bt, p in batches] == list(range(len(batches)))
 
 
-def test_one_worker_round_equals_sequential_steps(spark):
+def test_one_worker_round_equals_sequential_steps(spark, scratch):
     rng = np.random.RandomState(2)
     settings = training.TrainSettings(layers=(3, 4, 2), workers=1, epochs=1, averaging_frequency=5)
     rows = [(i, [float(v) for v in rng.normal(size=3)], [1.0, 0.0] if i % 2 else [0.0, 1.0]) for i in range(40)]
     ex = spark.createDataFrame(rows, "image_id long, x array<double>, y array<double>")
-    placed = training.place(ex, settings)
+    placed = training.place(ex, settings, scratch)
     net = training.init_network(settings.layers, 5)
     vel = [(np.zeros_like(w), np.zeros_like(b)) for w, b in net]
     avg = training.averaging_round(placed, net, vel, 0, settings)
@@ -121,7 +121,6 @@ def test_one_worker_round_equals_sequential_steps(spark):
         sel = [r for r in order if r.batch == bt]
         batches.append((np.array([r.x for r in sel]), np.array([r.y for r in sel])))
     want, _ = training.nesterov_steps(net, vel, batches, settings)
-    placed.unpersist()
     for (gw, gb), (ww, wb) in zip(got, want):
         assert np.allclose(gw, ww, atol=1e-12) and np.allclose(gb, wb, atol=1e-12)
 

@@ -154,13 +154,10 @@ def mlp_training_round(spark: SparkSession, tables_dir: str, workers: int = 8) -
     settings = training.TrainSettings(workers=workers)
     net = neural.network_from_table(_layers(spark, tables_dir))
     vel = [(np.zeros_like(w), np.zeros_like(b)) for w, b in net]
-    placed = training.place(_examples(spark, tables_dir), settings)
-    try:
-        avg = training.averaging_round(placed, net, vel, 0, settings)
-        out = work_dir(spark, "mlp_training_round")
-        sinks.commit(avg.select("layer", "unit", "bias", "weights"), f"{out}/network")
-    finally:
-        placed.unpersist()
+    out = work_dir(spark, "mlp_training_round")
+    placed = training.place(_examples(spark, tables_dir), settings, out)
+    avg = training.averaging_round(placed, net, vel, 0, settings)
+    sinks.commit(avg.select("layer", "unit", "bias", "weights"), f"{out}/network")
     return spark.read.parquet(f"{out}/network")
 
 
