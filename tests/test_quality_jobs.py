@@ -32,3 +32,25 @@ def test_redeliveries_with_a_hot_group(spark, scratch):
     other = [r for r in out if r.meter_id == 9]
     assert [(r.day_id, r.first_day_id, r.deliveries) for r in other] == [(5000, 5001, 2)]
     assert len(out) == 1000
+
+
+def test_late_reading_profile_classes(spark, scratch):
+    day = dt.date(2015, 3, 1)
+    delays = [0, 1, 5, 45, 150, 400, -1]
+    rows = [(i, "train", 1, day, [1.0], [0.1], dt.datetime(2015, 3, 1, 12) + dt.timedelta(days=d))
+            for i, d in enumerate(delays)]
+    df = spark.createDataFrame(
+        rows,
+        "day_id long, split string, meter_id long, day date, features array<double>, targets array<double>, loaded_at timestamp_ntz",
+    )
+    folder = os.path.join(scratch, "tables")
+    df.write.parquet(os.path.join(folder, "load_days.parquet"))
+    out = {r.lateness: (r.n, r.max_days) for r in readings.late_reading_profile(spark, folder).collect()}
+    assert out == {
+        "same or next day": (2, 1),
+        "2-29 days": (1, 5),
+        "30-99 days": (1, 45),
+        "100-199 days": (1, 150),
+        "200 days or more": (1, 400),
+        "before its day": (1, -1),
+    }
