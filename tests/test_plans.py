@@ -55,3 +55,12 @@ def test_kmeans_cost_never_exceeds_the_start(spark):
         brute = sum(min(sum((a - b) ** 2 for a, b in zip(r[1], c)) for c in fitted) for r in rows)
         assert after == np.float64(brute) or abs(after - brute) <= 1e-9 * max(1.0, brute)
     assert pts.filter(F.size("s") != 3).count() == 0
+
+
+def test_parallel_start_finds_separated_clusters(spark):
+    rng = np.random.RandomState(6)
+    rows = [(i, [float(x) for x in rng.normal(scale=0.1, size=2) + (5.0 if i % 2 else -5.0)]) for i in range(400)]
+    pts = spark.createDataFrame(rows, "day_id long, s array<double>")
+    centres = cluster.kmeans_fit_parallel(pts, 2, "s", seed=12345)
+    assert centres == sorted(centres)
+    assert centres[0][0] < -4.5 and centres[1][0] > 4.5
