@@ -54,3 +54,29 @@ def test_late_reading_profile_classes(spark, scratch):
         "200 days or more": (1, 400),
         "before its day": (1, -1),
     }
+
+
+def test_meter_column_drift_by_brute_force(spark, scratch):
+    rng = __import__("numpy").random.RandomState(7)
+    rows, by = [], {}
+    for i in range(300):
+        meter = i % 4
+        split = "train" if i % 3 else "use"
+        feats = [float(x) for x in rng.normal(size=11) + (meter if split == "use" else 0)]
+        rows.append((i, split, meter, dt.date(2015, 1, 1), feats, [0.2], dt.datetime(2015, 1, 2)))
+        by.setdefault((meter, split), []).append(feats)
+    rows.append((999, "use", 9, dt.date(2015, 1, 1), [1.0] * 11, [0.2], dt.datetime(2015, 1, 2)))  # no train rows
+    df = spark.createDataFrame(
+        rows,
+        "day_id long, split string, meter_id long, day date, features array<double>, targets array<double>, loaded_at timestamp_ntz",
+    )
+    folder = os.path.join(scratch, "tables")
+    df.write.parquet(os.path.join(folder, "load_days.parquet"))
+    out = {r.meter_id: r for r in readings.meter_column_drift(spark, folder).collect()}
+    assert set(out) == {0, 1, 2, 3}
+    for m in range(4):
+        t = [sum(c) / len(c) for c in zip(*by[(m, "train")])]
+        u = [sum(c) / len(c) for c in zip(*by[(m, "use")])]
+        want = sum((a - b) ** 2 for a, b in zip(u, t)) ** 0.5
+        assert abs(out[m].distance - want) < 1e-9
+        assert (out[m].n_train, out[m].n_use) == (len(by[(m, "train")]), len(by[(m, "use")]))
