@@ -32,10 +32,10 @@ from pyspark.sql import functions as F
 from ..session import work_dir
 from .components import components
 from .kernels import mix, shingle_hashes, slices, text_bytes, word_hashes, word_spans
+from .marks import marked, marks
 
 COUNTERS = 1 << 21  # counters of the token table, in PARTS rows
 PARTS = 64
-MARKS = 1 << 24  # bits of the filter for sets with a neighbour
 RUN_SETS = 100_000  # sets with one prefix token that are joined in one task
 BLOCK_TOKENS = 1_000_000  # tokens of the sets in one block
 
@@ -161,26 +161,15 @@ def neighbourhoods(docs: DataFrame, size: int, percent: int, levels: Broadcast,
     return components(links)
 
 
-def _marks(nodes: DataFrame) -> np.ndarray:
-    """A bit for each set hash that occurs: at most MARKS / 64 numbers reach the driver."""
-    at = F.pmod("node", F.lit(MARKS))
-    words = nodes.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(node, {MARKS}) & 63 as int))")).alias("bits"))
-    out = np.zeros(MARKS // 64, np.int64)
-    found = words.toArrow()
-    out[found.column("word").to_numpy()] = found.column("bits").to_numpy()
-    return out
-
-
-def _sets(docs: DataFrame, size: int, marks: Broadcast) -> DataFrame:
+def _sets(docs: DataFrame, size: int, near: Broadcast) -> DataFrame:
     """(node, tokens) of every set whose hash is marked, once per task."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, seen = marks.value, set()
+        seen: set[int] = set()
         for batch in batches:
             nodes, sets = [], []
             for _, tokens, node in token_sets(batch.column(0), size):
-                at = node % MARKS
-                if len(tokens) and node not in seen and int(bits[at >> 6]) >> (at & 63) & 1:
+                if len(tokens) and node not in seen and marked(near.value, np.array([node]))[0]:
                     seen.add(node)
                     nodes.append(node)
                     sets.append(tokens.tobytes())
@@ -298,8 +287,8 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     members = described.filter("part IS NULL")
     nodes = members.filter("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"), F.max("n").alias("n"))
 
-    marks = spark.sparkContext.broadcast(_marks(near))
-    sets = _sets(docs, size, marks).groupBy("node").agg(F.first("tokens").alias("tokens"))
+    with_neighbour = spark.sparkContext.broadcast(marks(near, "node"))
+    sets = _sets(docs, size, with_neighbour).groupBy("node").agg(F.first("tokens").alias("tokens"))
     blocks = near.join(nodes, "node").groupBy("component").agg(F.ceil(F.sum("n") / block_tokens).cast("int").alias("blocks"))
     pairs = F.expr(
         "CASE WHEN blocks < 2 THEN array(struct(0 AS i, 0 AS j)) ELSE "

@@ -70,12 +70,12 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, lengths, counts
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every word with A-Z taken as a-z."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, fold: bool = True) -> np.ndarray:
+    """A 64-bit hash of every word or other span, with A-Z taken as a-z if ``fold``."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     codes = np.arange(256, dtype=np.uint64)
-    codes[65:91] += np.uint64(32)
+    codes[65:91] += np.uint64(32 * fold)
     codes = mix((codes + np.uint64(1)) * GOLDEN)
     place = ragged(np.zeros(len(starts), np.int64), lengths)
     powers = np.full(int(lengths.max()), 0xD6E8FEB86659FD93, np.uint64)

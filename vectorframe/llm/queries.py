@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table, work_dir
-from . import bpe, jaccard, mixing, quality
+from . import bpe, jaccard, mixing, quality, secrets, sharding, substrings, vector_search
 from .digest_index import DigestIndex
+from .token_rollup import TokenRollup, count_tokens
 
+SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
-def _ranks(spark: SparkSession) -> dict[bytes, int]:
-    return bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+def _ranks(spark: SparkSession, name: str = "byte_bpe_multi_50k") -> dict[bytes, int]:
+    return bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.tiktoken"))
 
 
 def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +31,20 @@ def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, after all
+    documents were added to a new rollup as one batch."""
+    names = ["byte_bpe_50k", "byte_bpe_multi_50k"]
+    rollup = TokenRollup(spark, work_dir(spark, "token_rollup"))
+    rollup.apply("documents", count_tokens(table(spark, tables_dir, "documents"), {n: _ranks(spark, n) for n in names}))
+    return rollup.totals()
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 vectors with the largest inner products for every hundredth vector."""
+    return vector_search.top_k(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all documents into a new digest index and say which of them stay."""
     index = DigestIndex(spark, f"digests_{uuid.uuid4().hex[:12]}", work_dir(spark, "digest_index"))
@@ -41,6 +58,28 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of the known patterns, and all
+    spans as kind:start:end."""
+    spans = F.col("spans")
+    kind = F.array(*[F.lit(k) for k in secrets.KINDS])
+
+    def count(order: int) -> F.Column:
+        return F.size(F.filter(spans, lambda s: s["order"] == order)).cast("long")
+
+    def text(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(kind, s["order"] + 1), s["start"], s["end"])), ",")
+
+    return secrets.scan(table(spark, tables_dir, "documents")).select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(text(F.filter(spans, lambda s: s["order"] < 3)), 256).alias("base_sha256"), text(spans).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that several documents hold."""
+    return substrings.repeated_passages(table(spark, tables_dir, "documents"))
+
+
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their five-word shingles."""
     return jaccard.jaccard_components(table(spark, tables_dir, "documents"))
@@ -52,3 +91,8 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.fit(docs, table(spark, tables_dir, "labels"))
     return quality.score(docs, model).select(
         "doc_id", quality.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def place_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document among 64."""
+    return sharding.place(table(spark, tables_dir, "documents").select("doc_id"), SHARDS)
