@@ -21,6 +21,7 @@ Sets are known by 64-bit hashes of their tokens, and tokens by 64-bit hashes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -34,7 +35,8 @@ from .components import components
 from .kernels import mix, shingle_hashes, slices, text_bytes, word_hashes, word_spans
 from .marks import marked, marks
 
-COUNTERS = 1 << 21  # counters of the token table, in PARTS rows
+COUNTER_BITS = 23  # the token table has 2**23 counters, in PARTS rows
+COUNTERS = 1 << COUNTER_BITS
 PARTS = 64
 RUN_SETS = 100_000  # sets with one prefix token that are joined in one task
 BLOCK_TOKENS = 1_000_000  # tokens of the sets in one block
@@ -81,13 +83,13 @@ def _describe(docs: DataFrame, size: int, folder: str) -> None:
         for batch in batches:
             ids, found = batch.column(0), list(token_sets(batch.column(1), size))
             for k in range(0, len(found), 512):
-                slots = np.concatenate([t for _, t, _ in found[k : k + 512]]) >> np.uint64(64 - 21)
+                slots = np.concatenate([t for _, t, _ in found[k : k + 512]]) >> np.uint64(64 - COUNTER_BITS)
                 np.add.at(counts, slots.astype(np.int64), 1)
             n = pa.array([len(t) for _, t, _ in found], pa.int64())
             node = pa.array([h if len(t) else None for _, t, h in found], pa.int64())
             blank = [pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())]
             yield pa.RecordBatch.from_arrays([ids, n, node, *blank], schema=schema)
-        rows = [c.tobytes() for c in np.split(counts, PARTS)]
+        rows = [zlib.compress(c.tobytes(), 1) for c in np.split(np.minimum(counts, 65535).astype(np.uint16), PARTS)]
         blank = [pa.nulls(PARTS, pa.int64())] * 3
         yield pa.RecordBatch.from_arrays([*blank, pa.array(range(PARTS), pa.int32()), pa.array(rows, pa.binary())], schema=schema)
 
@@ -95,13 +97,13 @@ def _describe(docs: DataFrame, size: int, folder: str) -> None:
 
 
 def _rarity(described: DataFrame) -> np.ndarray:
-    """A class from 0 (rare) to 255 for every counter, 2 MB in all."""
+    """A class from 0 (rare) to 255 for every counter, 8 MB in all."""
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counts = np.frombuffer(counts.as_buffer(), np.uint32)
+                counts = np.frombuffer(zlib.decompress(counts.as_py()), np.uint16)
                 sums[part] = sums[part] + counts if part in sums else counts.astype(np.int64)
         for part, total in sums.items():
             level = np.minimum(4 * np.log2(1 + total), 255).astype(np.uint8)
@@ -116,45 +118,54 @@ def _rarity(described: DataFrame) -> np.ndarray:
 
 
 def _postings(docs: DataFrame, size: int, percent: int, levels: Broadcast, run_sets: int) -> DataFrame:
-    """The prefix tokens of every set, rare ones first: (token, share, node, short).
+    """The prefix tokens of every set, rare ones first: (token, share, node, n, short).
     Sets that a task has had already are left out.  ``share`` parts the sets of a
     frequent token, as estimated from its class; it is -1 for other tokens."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level, seen = levels.value, set()
         for batch in batches:
-            keys, nodes, shorts = [], [], []
+            keys, nodes, sizes, shorts = [], [], [], []
             for _, tokens, node in token_sets(batch.column(0), size):
                 n = len(tokens)
                 if not n or node in seen:
                     continue
                 seen.add(node)
-                rank = level[(tokens >> np.uint64(64 - 21)).astype(np.int64)].astype(np.uint64)
+                rank = level[(tokens >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.uint64)
                 # The class, then 56 bits of the token: the order and the token in one number.
                 ordered = np.sort(rank << np.uint64(56) | mix(tokens) >> np.uint64(8))[: prefix_length(n, percent)]
                 keys.append(ordered)
                 nodes.append(np.full(len(ordered), node, np.int64))
+                sizes.append(np.full(len(ordered), n, np.int32))
                 shorts.append(np.arange(len(ordered)) < short_prefix_length(n, percent))
             if keys:
                 key, node = np.concatenate(keys), np.concatenate(nodes)
                 shares = np.ceil(2.0 ** ((key >> np.uint64(56)).astype(np.float64) / 4) / run_sets).astype(np.int64)
                 share = np.where(shares > 1, (node & 0x7FFFFFFF) % shares, -1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(share.astype(np.int32)), pa.array(node), pa.array(np.concatenate(shorts))],
-                    ["token", "share", "node", "short"])
+                    [pa.array(key.view(np.int64)), pa.array(share.astype(np.int32)), pa.array(node),
+                     pa.array(np.concatenate(sizes)), pa.array(np.concatenate(shorts))],
+                    ["token", "share", "node", "n", "short"])
 
-    return docs.select("text").mapInArrow(run, "token long, share int, node long, short boolean")
+    return docs.select("text").mapInArrow(run, "token long, share int, node long, n int, short boolean")
 
 
 def neighbourhoods(docs: DataFrame, size: int, percent: int, levels: Broadcast, run_sets: int = RUN_SETS) -> DataFrame:
-    """(node, component) of sets that share prefix tokens, directly or through others."""
+    """(node, component) of sets that share prefix tokens, directly or through others.
+
+    The sets with one token are put in order of size, and each is joined with the next
+    smaller one that has the token in its short prefix, unless that is too small to be
+    similar.  Similar sets are then joined through those between them.  The sets of a
+    frequent token are joined with the first of their share, and these with each other."""
     spark = docs.sparkSession
     folder = work_dir(spark, "runs")
     postings = _postings(docs, size, percent, levels, run_sets)
-    # In a pair, one of the two sets has the shared token in its short prefix.
-    first = postings.selectExpr("*", "min(if(short OR share >= 0, node, null)) OVER (PARTITION BY token, share) AS first")
-    shared = first.filter("first IS NOT NULL AND (node <> first OR share >= 0)")
-    shared.selectExpr("if(share >= 0, token, null) AS token", "node", "first").distinct().write.parquet(folder)
+    joined = postings.selectExpr(
+        "token", "share", "node", "n", "min(node) OVER (PARTITION BY token, share) AS first",
+        "last(if(short, struct(n, node), null), true) OVER (PARTITION BY token, share ORDER BY n, node "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS smaller")
+    kept = joined.filter(f"share >= 0 OR (smaller.n * 100L >= n * {percent}L AND smaller.node <> node)")
+    kept.selectExpr("if(share >= 0, token, null) AS token", "node", "if(share >= 0, first, smaller.node) AS first").distinct().write.parquet(folder)
     runs = spark.read.parquet(folder)
     parted = runs.filter("token IS NOT NULL").groupBy("token").agg(F.min("first").alias("a"), F.collect_set("first").alias("all"))
     links = runs.selectExpr("node AS a", "first AS b").unionAll(parted.select("a", F.explode("all").alias("b")))
