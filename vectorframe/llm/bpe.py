@@ -32,7 +32,7 @@ from .kernels import ragged, slices, text_bytes
 # How texts are cut before merging: contractions, then letters, digits or other
 # signs with at most one blank before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMORY_PIECES = 400_000
+MEMORY_PIECES = 250_000
 NONE = np.iinfo(np.int64).max
 
 
