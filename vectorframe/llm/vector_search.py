@@ -36,7 +36,8 @@ def quantised(vector: str, scale: int = 1024) -> Column:
 
 def matrix(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(rows, len(values) // max(rows, 1))
 
 
 def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -95,7 +96,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_
             for d in np.unique(dims):
                 part = batch.filter(pa.array(dims == d))
                 own = matrix(part.column("v"), len(part)).astype(np.float64)
-                points = np.array(by_length.get(int(d), np.zeros((0, d))), np.float64).reshape(-1, d)
+                near = by_length.get(int(d), [])
+                points = np.array(near, np.float64).reshape(len(near), d)
                 apart = np.column_stack([np.sqrt(np.square(own - p).sum(axis=1)) for p in points]) if len(points) else np.zeros((len(part), 0))
                 ends = np.arange(len(part) + 1, dtype=np.int32) * apart.shape[1]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(apart.ravel()))], [*part.schema.names, "distances"])
