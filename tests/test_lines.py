@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vectorframe.operators import rows
+from vectorframe.plans import lines as line_jobs
 from vectorframe.sources import lines as src
 
 SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
@@ -81,7 +82,7 @@ def test_typed_lines_reasons(spark):
     }
     typed = {r.line_id: r for r in src.typed_lines(lines_frame(spark, files)).collect()}
     reasons = [typed[i].reason for i in sorted(typed)]
-    assert reasons == [None, "cell_count", "not_finite", None, "not_a_number", "blank", None]
+    assert reasons == [None, "cell_count", None, None, "not_a_number", "blank", None]
     assert typed[101].features == [1.0] * 11 and typed[101].targets == [1.0]
     assert math.isnan(typed[104].targets[0])
     assert typed[107].split == "archive"
@@ -118,31 +119,62 @@ def test_read_lines_restores_order_across_splits(spark, scratch):
 def test_line_index_is_dense(spark):
     files = {f"f{k}.csv": [f"{k}-{i}" for i in range(n)] for k, n in enumerate([5, 1, 12])}
     df = lines_frame(spark, files).repartition(4)
-    saved = rows.LINE_BUCKET
-    try:
-        rows.LINE_BUCKET = 3
-        out = rows.line_index(df).collect()
-    finally:
-        rows.LINE_BUCKET = saved
+    out = rows.line_index(df, ranges=6).collect()
     order = sorted(out, key=lambda r: (r.file_name, r.line_no))
     assert [r.idx for r in order] == list(range(len(out)))
 
 
-def test_row_index_and_zip(spark):
+@pytest.mark.parametrize("ranges", [None, 1, 40])
+def test_row_index_and_zip(spark, ranges):
     left = spark.range(0, 3000, 3).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
-    saved = rows.BUCKET_ROWS
+    idx = rows.row_index(left, "k", ranges=ranges).collect()
+    assert sorted(r.idx for r in idx) == list(range(1000))
+    assert all(r.idx == r.k // 3 for r in idx)
+    right = left.select(F.col("k").alias("j"), F.col("v").alias("w"))
+    z = rows.zip_rows(left, right, "k", "j").collect()
+    assert all(r.left_id == r.right_id for r in z) and len(z) == 1000
+    with pytest.raises(Exception, match="different numbers of rows"):
+        rows.zip_rows(left, right.filter(F.col("j") > 0), "k", "j").collect()
+
+
+@pytest.mark.parametrize("sep, name", [(",", "d/train/a.csv"), ("\t", "d/archive/a.txt")])
+def test_very_long_lines_parse(spark, sep, name):
+    cells = ["1.5"] * 50_000
+    long_lines = [sep.join(cells), sep.join([*cells, "x"]), sep.join(cells) + sep * 50_000]
+    got = parsed(spark, {name: ["header", *long_lines]})
+    values = [got[i] for i in sorted(got)][-3:]
+    assert values[0] == [1.5] * 50_000 and values[1] is None and values[2] == values[0]
+
+
+def test_any_of_the_numbers_may_be_nan_or_infinite(spark, scratch):
+    lines = [",".join(x if i == k else "1" for i in range(12)) for k in range(12) for x in ("NaN", "Infinity", "-Infinity")]
+    df = lines_frame(spark, {"d/train/a.csv": ["h", *lines]})
+    assert line_jobs.run_ingest_lines(df, f"{scratch}/typed", "0").count() == 36
+    finite = src.typed_lines(df, finite=True).filter("reason IS NULL").count()
+    assert finite == 3
+
+
+def test_second_drop_adds_only_new_lines(spark, scratch):
+    good = ",".join(["1"] * 12)
+    df = lines_frame(spark, {"d/train/a.csv": ["h", good, good], "d/use/b.csv": ["h", good]})
+    first = df.filter("file_name LIKE '%a.csv'")
+    assert line_jobs.run_ingest_lines(first, f"{scratch}/typed", "0").count() == 2
+    assert line_jobs.run_ingest_lines(df, f"{scratch}/typed", "1").count() == 3
+
+
+def test_lines_survive_another_split_size_between_planning_and_reading(spark, scratch):
+    with open(os.path.join(scratch, "a.csv"), "w") as f:
+        f.writelines(f"line {i}\n" for i in range(20_000))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
     try:
-        rows.BUCKET_ROWS = 100
-        idx = rows.row_index(left, "k").collect()
-        assert sorted(r.idx for r in idx) == list(range(1000))
-        assert all(r.idx == r.k // 3 for r in idx)
-        right = left.select(F.col("k").alias("j"), F.col("v").alias("w"))
-        z = rows.zip_rows(left, right, "k", "j").collect()
-        assert all(r.left_id == r.right_id for r in z) and len(z) == 1000
-        with pytest.raises(Exception, match="different numbers of rows"):
-            rows.zip_rows(left, right.filter(F.col("j") > 0), "k", "j").collect()
+        spark.conf.set(key, "16k")
+        df = src.read_lines(spark, scratch)
+        spark.conf.set(key, "50k")
+        got = {r.line_no: r.line for r in df.collect()}
     finally:
-        rows.BUCKET_ROWS = saved
+        spark.conf.set(key, before)
+    assert got == {i + 1: f"line {i}" for i in range(20_000)}
 
 
 def test_append_by_index_fails_on_unmatched(spark):

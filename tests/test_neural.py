@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -113,7 +114,7 @@ def test_one_worker_round_equals_sequential_steps(spark, scratch):
     placed = training.place(ex, settings, scratch)
     net = training.init_network(settings.layers, 5)
     vel = [(np.zeros_like(w), np.zeros_like(b)) for w, b in net]
-    avg = training.averaging_round(placed, net, vel, 0, settings)
+    avg = training.averaging_round(placed, spark.sparkContext.broadcast((net, vel)), 0, settings)
     got, _ = training._state_from_frame(avg, settings.layers)
     order = sorted(placed.collect(), key=lambda r: (r.batch, r.pos))
     batches = []
@@ -125,7 +126,7 @@ def test_one_worker_round_equals_sequential_steps(spark, scratch):
         assert np.allclose(gw, ww, atol=1e-12) and np.allclose(gb, wb, atol=1e-12)
 
 
-def test_training_learns_separable_classes_and_resumes(spark, scratch):
+def test_training_learns_separable_classes_and_resumes(spark, scratch, monkeypatch):
     rng = np.random.RandomState(3)
     centres = rng.normal(scale=4.0, size=(3, 6))
     rows = [(i, [float(v) for v in centres[i % 3] + rng.normal(size=6)], [float(i % 3 == c) for c in range(3)])
@@ -138,7 +139,34 @@ def test_training_learns_separable_classes_and_resumes(spark, scratch):
     _, p = neural.forward(net, x)
     accuracy = np.mean(np.argmax(p, axis=1) == np.array([i % 3 for i in range(600)]))
     assert accuracy > 0.95
-    again = training.fit(ex, settings, f"{scratch}/fit")
-    assert sorted(map(tuple, again.select("layer", "unit", "bias").collect())) == sorted(
-        map(tuple, model.select("layer", "unit", "bias").collect())
-    )
+
+    # A fit that fails at its fourth round and is started again ends as the unbroken one.
+    whole = training.sinks.commit
+
+    def fail(df, path, *args, **kwargs):
+        if path.endswith("rounds/000003"):
+            raise InterruptedError(path)
+        return whole(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(training.sinks, "commit", fail)
+    with pytest.raises(InterruptedError):
+        training.fit(ex, settings, f"{scratch}/broken")
+    monkeypatch.setattr(training.sinks, "commit", whole)
+    assert not os.path.exists(f"{scratch}/broken/model") and os.listdir(f"{scratch}/broken/rounds")
+    again = training.fit(ex, settings, f"{scratch}/broken")
+    rows_of = lambda m: {(r.layer, r.unit): (r.bias, *r.weights) for r in m.collect()}
+    want = rows_of(model)
+    assert all(np.allclose(v, want[k], atol=1e-9) for k, v in rows_of(again).items())
+    with pytest.raises(ValueError, match="other settings"):
+        training.fit(ex, training.TrainSettings(layers=(6, 8, 3), workers=4, epochs=4), f"{scratch}/fit")
+
+
+def test_examples_used_to_fit_are_bounded(spark, scratch):
+    ex = spark.createDataFrame([(i, [1.0], [1.0, 0.0]) for i in range(500)], "image_id long, x array<double>, y array<double>")
+    settings = training.TrainSettings(layers=(1, 2), workers=2, max_examples=64)
+    assert training.place(ex, settings, scratch).count() == 64
+
+
+def test_summary_has_one_row_when_nothing_is_scored(spark):
+    empty = spark.createDataFrame([], "label int, prediction int, n bigint")
+    assert [tuple(r) for r in metrics.summary_metrics(empty).collect()] == [(0, None, None, None, None)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vectorframe.operators import cluster, validity
 from vectorframe.operators import features as feat
-from vectorframe.plans import readings
+from vectorframe.plans import digits, readings
 
 
 def plan_text(df) -> str:
@@ -64,3 +64,8 @@ def test_parallel_start_finds_separated_clusters(spark):
     centres = cluster.kmeans_fit_parallel(pts, 2, "s", seed=12345)
     assert centres == sorted(centres)
     assert centres[0][0] < -4.5 and centres[1][0] > 4.5
+
+
+def test_only_reported_images_are_scored(spark, small_dir):
+    text = plan_text(digits.confusion_matrix(spark, small_dir))
+    assert "EqualTo(split,test)" in text and "IsNotNull(label)" in text

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import canonical
@@ -13,7 +14,7 @@ from vectorframe.operators import validity
 from vectorframe.plans import lines as line_jobs
 from vectorframe.plans import readings
 from vectorframe.session import table
-from vectorframe.streaming import jobs
+from vectorframe.streaming import jobs, plans
 
 
 def drop_files(df, folder: str, parts: list):
@@ -113,3 +114,37 @@ def test_digit_predictions_and_confusion_across_batches(spark, tiny_dir, scratch
     got2 = jobs.confusion_counts_result(spark, out2)
     want2 = digits.confusion_matrix(spark, tiny_dir)
     assert canonical(got2.collect()) == canonical(want2.collect())
+
+
+class StopsBeforeRename:
+    """A file system on which publishing fails after everything was written."""
+
+    def __init__(self, fs):
+        self.fs = fs
+
+    def __getattr__(self, name):
+        return getattr(self.fs, name)
+
+    def rename(self, source, target):
+        raise InterruptedError("stopped before the rename")
+
+
+@pytest.mark.parametrize("name", ["stream_ingest_lines", "stream_embed_use_rows", "stream_column_max_abs",
+                                  "stream_confusion_counts", "stream_score_log_metrics"])
+def test_stream_stopped_before_a_rename_goes_on(spark, tiny_dir, scratch, monkeypatch, name):
+    """The tables are folders of part files here, as large ones are."""
+    for t in ("load_lines", "load_days", "digit_images", "digit_scores", "mlp_layers"):
+        table(spark, tiny_dir, t).repartition(2).write.parquet(f"{scratch}/{t}.parquet")
+    job = getattr(plans, name)
+    want = canonical(job(spark, scratch).collect())
+    found = jobs.sinks._fs
+
+    def stopping(session, path):
+        fs, p = found(session, path)
+        return StopsBeforeRename(fs), p
+
+    monkeypatch.setattr(jobs.sinks, "_fs", stopping)
+    with pytest.raises(Exception, match="stopped before the rename"):
+        job(spark, scratch, f"{scratch}/out")
+    monkeypatch.setattr(jobs.sinks, "_fs", found)
+    assert canonical(job(spark, scratch, f"{scratch}/out").collect()) == want

@@ -35,7 +35,7 @@ def _escape(sep: str) -> str:
 
 def strip_trailing(line, sep: str) -> Column:
     """The line without separators at its end (trailing empty cells)."""
-    return F.regexp_replace(col(line), f"({_escape(sep)})+\\z", "")
+    return F.regexp_replace(col(line), f"{_escape(sep)}+\\z", "")
 
 
 def line_cells(line, sep: str) -> Column:
@@ -50,7 +50,8 @@ def line_is_numeric(line, sep: str) -> Column:
     is a number and at least one cell is left."""
     ws = "[\\x00-\\x20]" if sep != "\t" else "[\\x00-\\x08\\x0a-\\x20]"
     cell = f"{ws}*(?:{NUMBER}){ws}*"
-    return strip_trailing(line, sep).rlike(f"^{cell}(?:{_escape(sep)}{cell})*\\z")
+    # Possessive: cells already matched are never tried again, so long lines need no stack.
+    return strip_trailing(line, sep).rlike(f"^{cell}(?:{_escape(sep)}{cell})*+\\z")
 
 
 def _cell_double(c: Column) -> Column:

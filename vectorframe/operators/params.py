@@ -3,53 +3,55 @@ each copy lies from the average.
 
 A worker's copy is a set of unit rows ``(worker_id, round, layer, unit, bias,
 weights)``; a row sent twice is an exact copy and counts once.  Averages are
-taken per ``(round, layer, unit)``: the group holds one weight vector per
-worker, so its size is bounded by the number of workers, not by the data.
-The element-wise mean is a fold of ``zip_with`` over the group's vectors,
-kept inside the JVM.
+taken per ``(round, layer, unit)``.  Each task adds up the copies of a unit that
+it holds, and only these sums are shuffled and added again, so no task gathers
+all workers' copies.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["round", "layer", "unit"]
 
 
-def _element_sum(arrays):
-    """Element-wise sum of an array of equally long arrays."""
-    first = F.element_at(arrays, 1)
-    zeros = F.array_repeat(F.lit(0.0), F.size(first))
-    return F.aggregate(arrays, zeros, lambda acc, w: F.zip_with(acc, w, lambda a, b: a + b))
+def _sum_units(batches):
+    """One row per key with the sums of n, bias and weights over the task's rows."""
+    sums: dict[tuple, list] = {}
+    schema = None
+    for batch in batches:
+        schema = batch.schema
+        *key, n, bias, weights = batch.columns
+        values, ends = weights.flatten().to_numpy(zero_copy_only=False), np.cumsum(weights.value_lengths().to_numpy(zero_copy_only=False))
+        rows = zip(zip(*[k.to_pylist() for k in key]), n.to_pylist(), bias.to_pylist(), np.split(values, ends[:-1]))
+        for unit, count, b, w in rows:
+            have = sums.get(unit)
+            if have is None:
+                sums[unit] = [count, b, w.copy()]
+            elif len(have[2]) != len(w):
+                raise ValueError("unit copies differ in width")
+            else:
+                have[0] += count
+                have[1] += b
+                have[2] += w
+    if sums:
+        columns = [*zip(*sums), *zip(*sums.values())]
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def average_parameters(params: DataFrame, key: list[str] = KEY) -> DataFrame:
     """``(key..., n_workers, bias, weights)``: element-wise means over distinct
     workers.  Fails when copies of a unit differ in width."""
-    # Copies sent twice are dropped first, combined map-side however many there
-    # are, so each unit's group below holds one row per worker.
+    # Copies sent twice are dropped first, combined map-side however many there are.
     unique = params.groupBy("worker_id", *key).agg(F.first("bias").alias("bias"), F.first("weights").alias("weights"))
-    copies = unique.groupBy(*key).agg(F.collect_list(F.struct("worker_id", "bias", "weights")).alias("copies"))
-    workers = F.col("copies")
-    widths = F.transform(workers, lambda c: F.size(c["weights"]))
-    n = F.size(F.array_distinct(F.transform(workers, lambda c: c["worker_id"])))
-    checked = copies.withColumn(
-        "copies",
-        F.when(F.array_min(widths) != F.array_max(widths), F.raise_error(F.lit("unit copies differ in width")))
-        .otherwise(workers),
-    )
-    weights = F.transform(
-        _element_sum(F.transform(F.col("copies"), lambda c: c["weights"])),
-        lambda s: s / F.size(F.col("copies")),
-    )
-    bias = F.aggregate(F.col("copies"), F.lit(0.0), lambda acc, c: acc + c["bias"]) / F.size(F.col("copies"))
-    return checked.select(
-        *key,
-        n.cast("bigint").alias("n_workers"),
-        bias.alias("bias"),
-        weights.alias("weights"),
-    )
+    copies = unique.select(*key, F.lit(1).cast("bigint").alias("n_workers"), "bias", "weights")
+    partial = copies.mapInArrow(_sum_units, copies.schema)
+    sums = partial.repartition(*key).mapInArrow(_sum_units, copies.schema)
+    n = F.col("n_workers")
+    return sums.select(*key, "n_workers", (F.col("bias") / n).alias("bias"), F.transform("weights", lambda w: w / n).alias("weights"))
 
 
 def worker_param_drift(params: DataFrame, key: list[str] = KEY) -> DataFrame:

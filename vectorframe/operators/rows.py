@@ -1,89 +1,51 @@
 """Row order: gap-free row numbers and positional alignment of tables.
 
 DataFrames have no order, and a window over the whole table would put every
-row in one task.  ``dense_index`` numbers rows in two passes instead:
+row in one task.  ``dense_index`` numbers rows in parallel instead:
 
-1. rows are cut into buckets that follow the order (a bucket holds a
-   contiguous range of the order and a bounded number of rows);
-2. each bucket is counted, and a running total over the bucket counts (one row
-   per bucket, so small) gives each bucket's first index;
-3. within a bucket, ``row_number`` over the order gives the rest.
-
-Only the bucket table is ever gathered in one place.
+1. rows are cut into ranges of the order, one per task, and written so;
+2. each range is counted, and a running total over the counts (one row per
+   range) gives each range's first index;
+3. within a range, ``row_number`` over the order gives the rest.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import bounded_broadcast
-
-# Rows per bucket aimed at when buckets are cut by quantiles.
-BUCKET_ROWS = 1_000_000
-# Lines per bucket when lines are bucketed by their position in a file.
-LINE_BUCKET = 1_000_000
-
-
-def dense_index(df: DataFrame, bucket_cols: list[Column], order_cols: list[str], out: str = "idx") -> DataFrame:
-    """``df`` with ``out``: the 0-based position in ``order_cols`` order.
-
-    ``bucket_cols`` must be non-decreasing along that order."""
-    names = [f"_b{i}" for i in range(len(bucket_cols))]
-    tagged = df.select("*", *[c.alias(n) for c, n in zip(bucket_cols, names)])
-    counts = tagged.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*names, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
-    small, _ = bounded_broadcast(offsets)
-    within = Window.partitionBy(*names).orderBy(*order_cols)
+from ..session import work_dir
+
+
+def dense_index(df: DataFrame, order_cols: list[str], out: str = "idx", ranges: int | None = None) -> DataFrame:
+    """``df`` with ``out``: the 0-based position in ``order_cols`` order.  There are as
+    many ranges as shuffle partitions unless ``ranges`` says otherwise."""
+    path = work_dir(df.sparkSession, "row_order")
+    parts = [ranges] if ranges else []
+    df.repartitionByRange(*parts, *order_cols).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    tagged = df.sparkSession.read.parquet(path)
+    counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_range").orderBy(*order_cols)
+    # One row per range, whatever the table holds.
     return (
-        tagged.join(small, names)
+        tagged.join(F.broadcast(offsets), "_range")
         .withColumn(out, F.col("_off") + F.row_number().over(within) - 1)
-        .drop(*names, "_off")
+        .drop("_range", "_off")
     )
 
 
-def quantile_buckets(df: DataFrame, key: str, target_rows: int = BUCKET_ROWS) -> tuple[DataFrame, Column]:
-    """``df`` with a bucket column that rises with ``key``, cutting it into
-    buckets of about ``target_rows`` rows at approximate quantiles of ``key``.
-    Returns the frame and the bucket column."""
-    n = df.count()
-    n_buckets = max(1, math.ceil(n / target_rows))
-    cuts = []
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        cuts = sorted(set(df.approxQuantile(key, probs, 1.0 / (4 * n_buckets))))
-    if len(cuts) <= 16:
-        expr = F.lit(0)
-        for c in cuts:
-            expr = expr + (F.col(key) > F.lit(c)).cast("int")
-        return df, expr
-    # Many buckets: a binary search over the cut points (JVM-side).
-    from pyspark.ml.feature import Bucketizer
-
-    inf = float("inf")
-    splits = [-inf, *[float(c) for c in cuts], inf]
-    keyed = df.withColumn("_key_d", F.col(key).cast("double"))
-    out = Bucketizer(splits=splits, inputCol="_key_d", outputCol="_bucket").transform(keyed).drop("_key_d")
-    return out, F.col("_bucket")
-
-
-def row_index(df: DataFrame, key: str, out: str = "idx") -> DataFrame:
+def row_index(df: DataFrame, key: str, out: str = "idx", ranges: int | None = None) -> DataFrame:
     """Number rows from 0 in ``key`` order without gaps."""
-    bucketed, bucket = quantile_buckets(df, key)
-    indexed = dense_index(bucketed, [bucket], [key], out)
-    return indexed.drop("_bucket") if "_bucket" in indexed.columns else indexed
+    return dense_index(df, [key], out, ranges)
 
 
 def line_index(lines: DataFrame, file_col: str = "file_name", pos_col: str = "line_no",
-               out: str = "idx") -> DataFrame:
-    """Number lines from 0 in (file name, position) order without gaps.
-    A file is cut into buckets of ``LINE_BUCKET`` positions, so one large file
-    is numbered by many tasks."""
-    buckets = [F.col(file_col), F.floor(F.col(pos_col) / LINE_BUCKET)]
-    return dense_index(lines, buckets, [file_col, pos_col], out)
+               out: str = "idx", ranges: int | None = None) -> DataFrame:
+    """Number lines from 0 in (file name, position) order without gaps.  A large
+    file spans several ranges, so many tasks number it."""
+    return dense_index(lines, [file_col, pos_col], out, ranges)
 
 
 def zip_rows(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -113,8 +75,3 @@ def append_by_index(vectors: DataFrame, values: DataFrame, key: str, vector: str
         F.concat(F.col(vector), F.array(F.col("value").cast("double"))).alias("vector"),
     )
 
-
-def first_rows(df: DataFrame, key: str, n: int = 1) -> DataFrame:
-    """The ``n`` rows with the smallest ``key`` (a distributed top-n); fails on
-    an empty input when ``n`` rows are needed."""
-    return df.orderBy(key).limit(n)

@@ -77,9 +77,13 @@ def prepare_digit_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def scored(spark: SparkSession, tables_dir: str, layers: DataFrame | None = None) -> DataFrame:
-    """Valid images of both splits with probabilities and prediction."""
+def scored(spark: SparkSession, tables_dir: str, layers: DataFrame | None = None,
+           split: str | None = None) -> DataFrame:
+    """Valid images with probabilities and prediction; with ``split``, only the
+    labelled images of that split are scored."""
     valid = _valid(spark, tables_dir)
+    if split is not None:
+        valid = valid.filter((F.col("split") == split) & F.col("label").isNotNull())
     return neural.predict(valid, layers if layers is not None else _layers(spark, tables_dir),
                           keep=["split", "label"])
 
@@ -94,8 +98,7 @@ def mlp_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _test_scored(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
-    s = scored(spark, tables_dir)
-    return s.filter((F.col("split") == split) & F.col("label").isNotNull())
+    return scored(spark, tables_dir, split=split)
 
 
 def log_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,8 +120,7 @@ def evaluate(spark: SparkSession, tables_dir: str, layers: DataFrame | None, spl
              out_dir: str | None) -> DataFrame:
     """Summary metrics of a network on one split; with ``out_dir`` the per-row
     predictions and the confusion counts are written there too."""
-    s = scored(spark, tables_dir, layers)
-    rows = s.filter((F.col("split") == split) & F.col("label").isNotNull())
+    rows = scored(spark, tables_dir, layers, split)
     if out_dir is None:
         return metrics.summary_metrics(metrics.confusion_matrix(rows))
     sinks.commit(rows.select("image_id", "label", "prediction", "probs"), f"{out_dir}/predictions")
@@ -156,7 +158,7 @@ def mlp_training_round(spark: SparkSession, tables_dir: str, workers: int = 8) -
     vel = [(np.zeros_like(w), np.zeros_like(b)) for w, b in net]
     out = work_dir(spark, "mlp_training_round")
     placed = training.place(_examples(spark, tables_dir), settings, out)
-    avg = training.averaging_round(placed, net, vel, 0, settings)
+    avg = training.averaging_round(placed, spark.sparkContext.broadcast((net, vel)), 0, settings)
     sinks.commit(avg.select("layer", "unit", "bias", "weights"), f"{out}/network")
     return spark.read.parquet(f"{out}/network")
 
@@ -168,14 +170,16 @@ def fit_network(spark: SparkSession, tables_dir: str, out_dir: str,
     return training.fit(_examples(spark, tables_dir), settings, out_dir)
 
 
-def fit_digit_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the 784-500-100-10 classifier by data-parallel parameter averaging."""
-    return fit_network(spark, tables_dir, work_dir(spark, "fit_digit_mlp"))
+def fit_digit_mlp(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the 784-500-100-10 classifier by data-parallel parameter averaging.
+    A run stopped half way goes on when it is started again with its ``out_dir``."""
+    return fit_network(spark, tables_dir, out_dir or work_dir(spark, "fit_digit_mlp"))
 
 
-def digit_classifier_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def digit_classifier_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on the train split, then report on the held-out test split; the
-    model, the predictions and the confusion counts are written."""
-    out = work_dir(spark, "digit_classifier_run")
+    model, the predictions and the confusion counts are written.  A stopped run
+    goes on when it is started again with its ``out_dir``."""
+    out = out_dir or work_dir(spark, "digit_classifier_run")
     model = fit_network(spark, tables_dir, out)
     return evaluate(spark, tables_dir, model, "test", f"{out}/evaluation")

@@ -39,4 +39,4 @@ parsed AS (
 )
 SELECT line_id, file_name, split, v[1:11] AS features, v[12:12] AS targets
 FROM parsed
-WHERE v IS NOT NULL AND len(v) = 12 AND len(list_filter(v[1:11], lambda x: isnan(x) OR isinf(x))) = 0
+WHERE v IS NOT NULL AND len(v) = 12

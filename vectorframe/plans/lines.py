@@ -37,7 +37,8 @@ def drop_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def row_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """0-based position of every line in (file_name, line_no) order."""
-    return rows.line_index(_lines(spark, tables_dir)).select("line_id", "idx")
+    lines = _lines(spark, tables_dir).select("line_id", "file_name", "line_no")
+    return rows.line_index(lines).select("line_id", "idx")
 
 
 def parse_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,15 +92,6 @@ def ingest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_ingest_lines(_lines(spark, tables_dir), work_dir(spark, "ingest_lines"), "0")
 
 
-def readings_from_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(readings, problems): train and use lines as readings keyed by line_id,
-    and the invalid non-header lines with their reason."""
-    typed = src.typed_lines(lines, ("train", "use"))
-    problems = typed.filter(F.col("reason").isNotNull()).select("line_id", "split", "reason")
-    readings = typed.filter(F.col("reason").isNull()).select("line_id", "split", "features", "targets")
-    return readings, problems
-
-
 def run_prepare_features_from_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Text lines to labelled vectors: headers dropped, lines parsed, bad lines
     quarantined, rows prepared and published per split under ``out_dir``.
@@ -108,7 +100,7 @@ def run_prepare_features_from_lines(lines: DataFrame, out_dir: str) -> DataFrame
     written as tables first, and the preparation's several passes read the
     typed readings rather than the text."""
     spark = lines.sparkSession
-    typed = src.typed_lines(lines, ("train", "use"))
+    typed = src.typed_lines(lines, ("train", "use"), finite=True)
     sinks.commit(typed.select("line_id", "split", "features", "targets", "reason"), f"{out_dir}/typed")
     typed = spark.read.parquet(f"{out_dir}/typed")
     problems = typed.filter(F.col("reason").isNotNull()).select("line_id", "split", "reason")

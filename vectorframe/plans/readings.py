@@ -263,14 +263,15 @@ def write_labeled_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_day_classifier(spark: SparkSession, tables_dir: str, hidden: tuple[int, ...] = (16,),
-                         rounds_per_epoch: int = 2) -> DataFrame:
+                         workers: int = 64, max_examples: int = 10_240) -> DataFrame:
     """Prepare the readings, train a perceptron telling high-demand days (first
     target at least 0.5) from low ones on the train rows, and classify the use
     rows.  Returns (day_id, actual, prediction) for use rows with a class.
 
-    The workers are as many as keep an epoch at ``rounds_per_epoch`` averaging
-    rounds, so the number of Spark jobs does not grow with the data; every
-    other setting is the digit classifier's."""
+    At most ``max_examples`` train rows are used to fit, chosen by a hash of their
+    id, so neither the model's settings nor the number of Spark jobs follow the
+    table; every use row is classified.  Every other setting is the digit
+    classifier's."""
     from ..operators import neural, training
 
     out = work_dir(spark, "train_day_classifier")
@@ -283,13 +284,7 @@ def train_day_classifier(spark: SparkSession, tables_dir: str, hidden: tuple[int
         F.col("features").alias("x"),
         F.array((1 - F.col("actual")).cast("double"), F.col("actual").cast("double")).alias("y"),
     )
-    n_train = train.count()
-    width = WIDTH + 2
-    base = training.TrainSettings()
-    per_round = base.batch_size * base.averaging_frequency * rounds_per_epoch
-    settings = training.TrainSettings(
-        layers=(width, *hidden, 2), workers=max(base.workers, -(-n_train // per_round))
-    )
+    settings = training.TrainSettings(layers=(WIDTH + 2, *hidden, 2), workers=workers, max_examples=max_examples)
     model = training.fit(train, settings, f"{out}/fit", id_col="day_id")
     use = defined.filter(F.col("split") == "use")
     scored = neural.predict(use, model, id_col="day_id", inputs="features", scale=1.0, keep=["actual"])

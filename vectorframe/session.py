@@ -1,5 +1,4 @@
-"""Where jobs keep their outputs and intermediate tables, and size-checked
-broadcasting.
+"""Where jobs keep their outputs and intermediate tables.
 
 Jobs never write to machine-local temporary folders on a cluster.  They use
 the shared folder named by ``spark.checkpoint.dir`` (or the one set through
@@ -14,10 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows of a side that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,16 +35,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/vectorframe/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Persist ``small``, count it, and mark it for broadcasting only when it
-    holds at most ``limit`` rows.  Returns the frame and whether it will be
-    broadcast; beyond the limit the caller's join stays a shuffle join, whose
-    hot keys adaptive execution splits."""
-    small = small.persist()
-    n = small.count()
-    if n <= limit:
-        return F.broadcast(small), True
-    return small, False
+def sized(small: DataFrame) -> DataFrame:
+    """``small`` written to the working folder and read back.  Spark then knows its
+    size in bytes, broadcasts it in joins up to its own limit, and joins by shuffling
+    beyond that."""
+    path = work_dir(small.sparkSession, "sized")
+    small.write.parquet(path)
+    return small.sparkSession.read.parquet(path)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -9,8 +9,7 @@ numbers.  A lines table has ``line_id`` (unique, rising with landing order),
 
 A file's header is its line 1, and every line of the file exactly equal to it
 is dropped, wherever it stands.  Headers are one row per file; they are joined
-to the lines by file name, broadcast when their number is within a checked
-bound, so that a file holding a large share of all lines never lands in one
+to the lines by file name, broadcast up to Spark's own size limit, so that a file holding a large share of all lines never lands in one
 task.
 """
 
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cells import line_cells, parse_line
 from ..functions.vectors import INF, feature_slice, target_slice
-from ..session import bounded_broadcast
+from ..session import sized, work_dir
 
 N_FEATURES = 11
 N_CELLS = 12
@@ -32,10 +31,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     folder, line_no from 1, line).  Lines end at a line feed; a carriage
     return before it is removed; nothing else changes.
 
-    Line numbers do not depend on how files are split for reading: the scan
-    records each line's file, the start of its split and its position in the
-    task's output, each split is counted, and a running total over the splits
-    of a file (one row per split) gives every split its first line number.
+    Line numbers do not depend on how files are split for reading: one scan
+    writes each line with its file, the start of its split and its position in
+    the task's output.  From that table each split is counted, and a running
+    total over the splits of a file (one row per split) gives every split its
+    first line number.
     """
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
     tagged = raw.select(
@@ -45,6 +45,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_mid"),
         F.col("value"),
     )
+    scanned = work_dir(spark, "scanned_lines")
+    tagged.write.parquet(scanned)
+    tagged = spark.read.parquet(scanned)
     blocks = tagged.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_mid").alias("_first"),
@@ -63,7 +66,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
         (F.col("_size") - F.sum("_bytes").over(file_w)).isin(2, 3).alias("_bom"),
     )
-    small, _ = bounded_broadcast(offsets)
+    small = sized(offsets)
     root = _qualified(spark, folder) + "/"
     # The scan reports percent-encoded URIs; decode them ('+' stays '+') and
     # drop the scheme and authority before cutting off the folder.
@@ -95,7 +98,7 @@ def headers(lines: DataFrame) -> DataFrame:
 def first_line(lines: DataFrame) -> DataFrame:
     """One row per file: its line 1 exactly as stored; a file without line 1 fails the job."""
     files = lines.select("file_name").distinct()
-    firsts, _ = bounded_broadcast(headers(lines))
+    firsts = sized(headers(lines))
     joined = files.join(firsts, "file_name", "left")
     return joined.select(
         "file_name",
@@ -108,7 +111,7 @@ def first_line(lines: DataFrame) -> DataFrame:
 def without_headers(lines: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Lines of the given files minus those equal to their file's line 1
     (taken from ``known`` (file_name, header) when given)."""
-    hdr, _ = bounded_broadcast(headers(lines) if known is None else known)
+    hdr = sized(headers(lines) if known is None else known)
     joined = lines.join(hdr, "file_name", "left")
     is_header = F.col("header").isNotNull() & (F.col("line") == F.col("header"))
     return joined.filter(~is_header).drop("header")
@@ -182,31 +185,31 @@ def target_slices(parsed: DataFrame) -> DataFrame:
     return rows.select("line_id", target_slice("values", d).alias("targets"))
 
 
-def line_problem(values: Column, cells: Column) -> Column:
-    """Why a parsed line cannot become a reading, or null when it can."""
+def line_problem(values: Column, cells: Column, finite: bool) -> Column:
+    """Why a parsed line cannot become a reading, or null when it can.  With
+    ``finite``, NaN and infinite features are a problem too."""
+    not_finite = F.exists(F.slice(values, 1, N_FEATURES), lambda x: F.isnan(x) | (F.abs(x) == INF))
     return (
         F.when(F.size(cells) == 0, F.lit("blank"))
         .when(values.isNull(), F.lit("not_a_number"))
         .when(F.size(values) != N_CELLS, F.lit("cell_count"))
-        .when(
-            F.exists(F.slice(values, 1, N_FEATURES), lambda x: F.isnan(x) | (F.abs(x) == INF)),
-            F.lit("not_finite"),
-        )
+        .when(F.lit(finite) & not_finite, F.lit("not_finite"))
     )
 
 
 def typed_lines(lines: DataFrame, kinds: tuple[str, ...] = ("train", "use", "archive"),
-                headers: DataFrame | None = None) -> DataFrame:
+                headers: DataFrame | None = None, finite: bool = False) -> DataFrame:
     """Data lines of the given folder kinds with ``split``, ``features``,
     ``targets`` and ``reason`` (null for valid lines).  Headers of '.csv'
-    files are dropped; archive files are tab-separated and have none."""
+    files are dropped; archive files are tab-separated and have none.  With
+    ``finite``, only lines with finite features are valid."""
     kind = folder_kind()
     picked = lines.filter(kind.isin(*kinds)).withColumn("split", kind)
     csv = without_headers(picked.filter(F.col("split") != "archive"), headers).withColumn("_sep", F.lit(","))
     tsv = picked.filter(F.col("split") == "archive").withColumn("_sep", F.lit("\t"))
     both = csv.unionByName(tsv).withColumn("_cells", _cells_by(F.col("_sep")))
     both = both.withColumn("_values", _parse_by(F.col("_sep")))
-    problem = line_problem(F.col("_values"), F.col("_cells"))
+    problem = line_problem(F.col("_values"), F.col("_cells"), finite)
     return both.select(
         "line_id",
         "file_name",

@@ -1,7 +1,7 @@
 """Committed writers and the text export formats.
 
 ``commit`` publishes an output folder atomically: Spark writes it under a
-hidden staging name beside the target (``_staging-<name>-<id>``, which Spark
+hidden staging name beside the target (``_staging-<id>``, which Spark
 and Hive readers skip) and the finished folder is then renamed into place
 through the Hadoop file system.  A reader therefore sees either nothing or the
 whole output, and a run that stops half way leaves no partial output under the
@@ -30,6 +30,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the visible sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
@@ -58,8 +63,9 @@ def commit(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[st
         if if_exists == "fail":
             raise FileExistsError(f"output {path} already exists")
         return False
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
+    # The name holds no "=": readers take such folders for partitions, hidden or not.
+    parent = path.rstrip("/").rsplit("/", 1)[0]
+    staging = f"{parent}/_staging-{uuid.uuid4().hex[:12]}"
     out = df.coalesce(1) if single_file else df
     writer = out.write.mode("errorifexists")
     if partition_by:

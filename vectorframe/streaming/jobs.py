@@ -27,8 +27,11 @@ from ..sources import sinks
 
 def table_stream(spark: SparkSession, folder: str, name: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream (only ``name.parquet``
-    when ``name`` is given).  The schema is taken from the files present."""
+    """Parquet files arriving in ``folder`` as a stream.  With ``name``, only the table
+    ``name.parquet``, which is a file or a folder of part files.  The schema is taken
+    from the files present."""
+    if name and sinks.is_dir(spark, f"{folder}/{name}.parquet"):
+        folder, name = f"{folder}/{name}.parquet", None
     reader = spark.read
     if name:
         reader = reader.option("pathGlobFilter", f"{name}.parquet")
