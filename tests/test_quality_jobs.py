@@ -66,10 +66,12 @@ def test_meter_column_drift_by_brute_force(spark, scratch):
         rows.append((i, split, meter, dt.date(2015, 1, 1), feats, [0.2], dt.datetime(2015, 1, 2)))
         by.setdefault((meter, split), []).append(feats)
     rows.append((999, "use", 9, dt.date(2015, 1, 1), [1.0] * 11, [0.2], dt.datetime(2015, 1, 2)))  # no train rows
+    rows.append((1000, "train", 1, dt.date(2015, 9, 1), [99.0] * 11, [0.2], dt.datetime(2015, 9, 2)))  # other months
     df = spark.createDataFrame(
         rows,
         "day_id long, split string, meter_id long, day date, features array<double>, targets array<double>, loaded_at timestamp_ntz",
     )
+    most = [max(abs(r[4][j]) for r in rows if r[3].month <= 7) for j in range(11)]
     folder = os.path.join(scratch, "tables")
     df.write.parquet(os.path.join(folder, "load_days.parquet"))
     out = {r.meter_id: r for r in readings.meter_column_drift(spark, folder).collect()}
@@ -77,6 +79,6 @@ def test_meter_column_drift_by_brute_force(spark, scratch):
     for m in range(4):
         t = [sum(c) / len(c) for c in zip(*by[(m, "train")])]
         u = [sum(c) / len(c) for c in zip(*by[(m, "use")])]
-        want = sum((a - b) ** 2 for a, b in zip(u, t)) ** 0.5
+        want = sum(((u[j] - t[j]) / most[j]) ** 2 for j in (0, 1, 8, 9, 10)) ** 0.5
         assert abs(out[m].distance - want) < 1e-9
         assert (out[m].n_train, out[m].n_use) == (len(by[(m, "train")]), len(by[(m, "use")]))

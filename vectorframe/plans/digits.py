@@ -176,6 +176,14 @@ def fit_digit_mlp(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return fit_network(spark, tables_dir, out_dir or work_dir(spark, "fit_digit_mlp"))
 
 
+def continue_digit_mlp(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the given network for 15 further epochs.  A run stopped half way goes on
+    when it is started again with its ``out_dir``."""
+    net = neural.network_from_table(_layers(spark, tables_dir))
+    out = out_dir or work_dir(spark, "continue_digit_mlp")
+    return training.fit(_examples(spark, tables_dir), DIGIT_TRAINING, out, start_from=net)
+
+
 def digit_classifier_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on the train split, then report on the held-out test split; the
     model, the predictions and the confusion counts are written.  A stopped run

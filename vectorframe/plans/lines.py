@@ -6,10 +6,14 @@ cell rules.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import rows
+from ..functions.cells import parse_line
+from ..functions.vectors import INF
+from ..operators import cluster, rows, validity
 from ..operators import features as feat
 from ..session import table, work_dir
 from ..sources import lines as src
@@ -116,3 +120,64 @@ def prepare_features_from_lines(spark: SparkSession, tables_dir: str) -> DataFra
     """The full text-to-labelled-vectors job over landed train and use CSV lines."""
     out = work_dir(spark, "prepare_features_from_lines")
     return run_prepare_features_from_lines(_lines(spark, tables_dir), out)
+
+
+@dataclass
+class Delimited:
+    """Lines of delimited files as ``scan_lines`` reads them, and how they are written."""
+
+    lines: DataFrame
+    separator: str = ","
+    header: bool = True
+
+
+def prepare_features_from_files(train: Delimited, use: Delimited, out_dir: str, n_targets: int = 1) -> DataFrame:
+    """Labelled unit-length vectors from a user's own files, traceable to file and line.
+
+    The first train line that parses, by file and line, sets the number of cells.  The
+    last ``n_targets`` cells are targets, and the others are features, which must be
+    finite.  With a header, every line equal to its file's first line is dropped.
+    Other lines go to ``out_dir/quarantine`` with the reason; train and use rows are
+    written to folders of their own.  Returns (file_name, line_no, split, label,
+    features)."""
+    spark = train.lines.sparkSession
+    parsed = None
+    for split, files in (("train", train), ("use", use)):
+        lines = files.lines.select("file_name", "line_no", "line")
+        data = src.without_headers(lines) if files.header else lines
+        part = data.select(F.struct("file_name", "line_no").alias("place"), F.lit(split).alias("split"), parse_line("line", files.separator).alias("cells"))
+        parsed = part if parsed is None else parsed.unionByName(part)
+    sinks.commit(parsed, f"{out_dir}/parsed")
+    parsed = spark.read.parquet(f"{out_dir}/parsed")
+    first = parsed.filter("split = 'train' AND cells IS NOT NULL").orderBy("place").select(F.size("cells")).first()
+    if first is None or first[0] <= n_targets:
+        raise ValueError("no train line has features and targets")
+    width = first[0] - n_targets
+    cells = F.col("cells")
+    features = F.slice(cells, 1, width)
+    reason = (
+        F.when(cells.isNull(), F.lit("not_a_number"))
+        .when(F.size(cells) != first[0], F.lit("cell_count"))
+        .when(F.exists(features, lambda x: F.isnan(x) | (F.abs(x) == INF)), F.lit("not_finite"))
+    )
+    judged = parsed.select("place", "split", features.alias("features"), F.slice(cells, width + 1, n_targets).alias("targets"), reason.alias("reason"))
+    sinks.commit(judged.filter("reason IS NOT NULL").select("place.*", "split", "reason"), f"{out_dir}/quarantine")
+    prepared = feat.prepare_features(judged.filter("reason IS NULL"), id_col="place", width=width)
+    for split in ("train", "use"):
+        sinks.commit(prepared.filter(F.col("split") == split).select("place.*", "split", "label", "features"), f"{out_dir}/{split}")
+    return spark.read.parquet(f"{out_dir}/train").unionByName(spark.read.parquet(f"{out_dir}/use"))
+
+
+def station_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stations of landed profile files in two groups by the shape of their mean
+    profile, each element scaled by its largest absolute value."""
+    usable = src.parse_keyed_vectors(_lines(spark, tables_dir)).filter(validity.feature_problem("values", src.N_FEATURES).isNull())
+    means = F.array(*[F.avg(F.col("values")[j]) for j in range(src.N_FEATURES)])
+    out = work_dir(spark, "station_groups")
+    sinks.commit(usable.groupBy("name").agg(F.count(F.lit(1)).alias("n_lines"), means.alias("features")), f"{out}/profiles")
+    profiles = spark.read.parquet(f"{out}/profiles").withColumn("split", F.lit("all"))
+    if len(profiles.take(2)) < 2:
+        return profiles.select("name", "n_lines", F.lit(0).alias("cluster"))
+    scaled = feat.max_abs_scale(profiles, src.N_FEATURES)
+    centres = cluster.kmeans_fit(scaled.select("name", F.col("scaled").alias("s")), 2, "name")
+    return cluster.kmeans_assign(scaled, centres, "scaled").select("name", "n_lines", F.col("cluster").cast("int").alias("cluster"))

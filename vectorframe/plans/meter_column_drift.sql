@@ -1,10 +1,11 @@
--- Distance between each meter's use and train column means over valid readings.
+-- Distance between each meter's use and train means of its scaled measured columns, January to July.
 WITH cells AS (
     SELECT meter_id, split, unnest(features) AS x, generate_subscripts(features, 1) AS pos
     FROM load_days
-    WHERE features IS NOT NULL AND len(features) = 11 AND len(list_filter(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0
+    WHERE month(day) <= 7 AND features IS NOT NULL AND len(features) = 11 AND len(list_filter(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0
 ),
-m AS (SELECT meter_id, split, pos, avg(x) AS mean, count(*) AS n FROM cells GROUP BY ALL),
+mx AS (SELECT pos, CASE WHEN max(abs(x)) = 0 THEN 1 ELSE max(abs(x)) END AS most FROM cells GROUP BY pos),
+m AS (SELECT meter_id, split, pos, avg(x) / any_value(most) AS mean, count(*) AS n FROM cells JOIN mx USING (pos) WHERE pos IN (1, 2, 9, 10, 11) GROUP BY meter_id, split, pos),
 t AS (SELECT meter_id, pos, mean, n FROM m WHERE split = 'train'),
 u AS (SELECT meter_id, pos, mean, n FROM m WHERE split = 'use'),
 d AS (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.vectors import magnitude, vector_append, vector_text
-from ..operators import cluster, labels, stats, validity
+from ..operators import cluster, labels, linear, stats, validity
 from ..operators import features as feat
 from ..session import table, work_dir
 from ..sources import sinks
@@ -190,6 +190,50 @@ def prepare_features_fit_on_train(spark: SparkSession, tables_dir: str) -> DataF
     return run_prepare_features(_readings(spark, tables_dir), out, fit_on="train")
 
 
+def first_deliveries(readings: DataFrame) -> DataFrame:
+    """Each reading once, at its first delivery: of the rows with the same meter, day,
+    features and targets, the one loaded first, then the one with the smallest day_id.
+    Copies are combined inside each task before anything is shuffled."""
+    first = F.min(F.struct("loaded_at", "day_id", "split")).alias("first")
+    once = readings.groupBy("meter_id", "day", "features", "targets").agg(first)
+    return once.select("first.day_id", "first.split", "meter_id", "day", "features", "targets", "first.loaded_at")
+
+
+def prepare_features_first_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """prepare_features with every reading counted once.  Beside the two sets, the
+    output folder holds ``shift``: column maxima and centres over all deliveries and
+    over first ones."""
+    out = work_dir(spark, "prepare_features_first_delivery")
+    sinks.commit(first_deliveries(_readings(spark, tables_dir)), f"{out}/first")
+    once = spark.read.parquet(f"{out}/first")
+    shift = []
+    for counted, rows in (("all", _readings(spark, tables_dir)), ("first", once)):
+        model = feat.fit_preparation(validity.valid_readings(rows))
+        shift += [(counted, f"maxima of {split}", m) for split, m in sorted(model.maxima.items())]
+        shift += [(counted, f"centre {i}", [float(x) for x in c]) for i, c in enumerate(model.centres)]
+    sinks.commit(spark.createDataFrame(shift, "deliveries string, statistic string, numbers array<double>"), f"{out}/shift")
+    return run_prepare_features(once, f"{out}/prepared")
+
+
+def forecast_day_demand(spark: SparkSession, tables_dir: str, penalty: float = 0.0001) -> DataFrame:
+    """A linear forecast of demand for every use reading, fitted on the prepared train
+    readings with a finite label.  The model and its error over use readings with a
+    finite label are written beside the forecasts."""
+    out = work_dir(spark, "forecast_day_demand")
+    sinks.commit(_prepared(spark, tables_dir), f"{out}/prepared")
+    prepared = spark.read.parquet(f"{out}/prepared")
+    finite = F.col("label").isNotNull() & ~F.isnan("label") & (F.abs("label") != float("inf"))
+    b, w = linear.ridge(prepared.filter((F.col("split") == "train") & finite), WIDTH + 2, penalty)
+    sinks.commit(spark.createDataFrame([(b, w)], "intercept double, coefficients array<double>"), f"{out}/model")
+    terms = [F.col("features")[i] * F.lit(x) for i, x in enumerate(w)]
+    use = prepared.filter(F.col("split") == "use").select("day_id", "label", (F.lit(b) + sum(terms[1:], terms[0])).alias("prediction"))
+    sinks.commit(use, f"{out}/forecast")
+    use = spark.read.parquet(f"{out}/forecast")
+    error = F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), F.lit(2)))).alias("rmse")
+    sinks.commit(use.filter(finite).agg(error, F.count(F.lit(1)).alias("n")), f"{out}/error")
+    return use
+
+
 def _prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.prepare_features(_readings(spark, tables_dir))
 
@@ -336,16 +380,24 @@ def late_reading_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# The measured columns of a reading: two seasonal curves, temperature, humidity and
+# sunlight.  The others are calendar codes.
+MEASURED = [0, 1, 8, 9, 10]
+
+
 def meter_column_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per meter with valid readings in both splits: the Euclidean distance
-    between its use and train column means, and the readings behind each mean.
-    Meters whose readings shift after the split date stand out.  The means are
-    partial aggregates per (meter, split), so a hot meter is combined map-side;
-    the two splits are then paired per meter."""
-    valid = _valid(spark, tables_dir)
+    """Per meter, the distance between the means of its measured columns over January
+    to July in the use set and in the train set, and the readings behind each mean.
+
+    Columns are divided by their largest absolute value, so that each counts alike, and
+    both sets cover the same months, so that seasons don't count as drift.  The means
+    are partial aggregates per (meter, split), so a hot meter is combined map-side."""
+    valid = _valid(spark, tables_dir).filter(F.month("day") <= 7)
+    most = stats.column_max_abs(valid.select(F.lit("both").alias("split"), "features")).collect()
+    scale = {r["pos"]: r["max_abs"] or 1.0 for r in most}
     v = F.col("features")
     means = valid.groupBy("meter_id", "split").agg(
-        F.count(F.lit(1)).alias("n"), F.array(*[F.avg(v[j]) for j in range(WIDTH)]).alias("mean")
+        F.count(F.lit(1)).alias("n"), F.array(*[F.avg(v[j]) / scale[j] for j in MEASURED if j in scale]).alias("mean")
     )
     train = means.filter(F.col("split") == "train").select(
         "meter_id", F.col("n").alias("n_train"), F.col("mean").alias("train_mean"))

@@ -31,3 +31,26 @@ def score_log_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts per model from the latest score of each image."""
     usable = usable_latest(table(spark, tables_dir, "digit_scores"))
     return metrics.confusion_matrix(usable, ["model_tag"])
+
+
+def compare_models_on_shared_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images that both models have scored, by whether each was right: one row per
+    label, and one with a null label for all of them.  Only latest scores count, and
+    only where both are usable and agree on the label."""
+    scores = table(spark, tables_dir, "digit_scores").filter(F.col("model_tag").isin("baseline", "candidate"))
+    usable = usable_latest(scores)
+    right = F.col("prediction") == F.col("label")
+    images = usable.groupBy("image_id").agg(
+        F.min("label").alias("label"), F.max("label").alias("other"),
+        F.max(F.when(F.col("model_tag") == "baseline", right)).alias("base"),
+        F.max(F.when(F.col("model_tag") == "candidate", right)).alias("cand"),
+    ).filter("label = other AND base IS NOT NULL AND cand IS NOT NULL")
+    counts = [
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.expr("base AND cand")).alias("both_right"),
+        F.count_if(F.expr("base AND NOT cand")).alias("only_baseline_right"),
+        F.count_if(F.expr("cand AND NOT base")).alias("only_candidate_right"),
+        F.count_if(F.expr("NOT base AND NOT cand")).alias("both_wrong"),
+    ]
+    by_label = images.groupBy("label").agg(*counts)
+    return by_label.unionByName(images.agg(*counts).withColumn("label", F.lit(None).cast("int")))
