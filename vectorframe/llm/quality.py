@@ -26,6 +26,7 @@ from .kernels import slices, text_bytes, word_hashes, word_spans
 STATISTICS = [
     "log_words", "word_length", "upper_share", "digit_share", "mark_share", "bracket_share",
     "stop_share", "line_length", "distinct_words", "distinct_lines", "distinct_pairs", "capital_words",
+    "lone_marks",
 ]
 # Labelled rows used to fit, chosen by a hash of their id.
 SAMPLE_ROWS = 20_000
@@ -61,12 +62,17 @@ def statistics_of(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     lines = np.bincount(owner[first], minlength=n)
     line_hashes = np.add.reduceat(hashes, first) if len(first) else hashes
     capital = np.concatenate(([0], np.cumsum((data[starts] >= 65) & (data[starts] <= 90))))
+    # Signs that stand alone, as between the entries of a menu.
+    alone = data[starts]
+    letter = ((alone | 32) >= 97) & ((alone | 32) <= 122) | (alone >= 48) & (alone <= 57)
+    lone = np.concatenate(([0], np.cumsum((lengths == 1) & ~letter)))
     ends = np.concatenate(([0], np.cumsum(words)))
     out = np.column_stack([
         np.log1p(words), size / np.maximum(words, 1), count(range(65, 91)) / size, count(range(48, 58)) / size,
         count("!#$%&*+=@^~|\\_") / size, count("<>{}[]()/;") / size, count(".,") / np.maximum(words, 1),
         words / np.maximum(lines, 1), distinct(hashes, words), distinct(line_hashes, lines),
         distinct(follows[inner], np.maximum(words - 1, 0)), np.diff(capital[ends]) / np.maximum(words, 1),
+        np.diff(lone[ends]) / np.maximum(words, 1),
     ])
     out[words == 0] = 0
     return out
