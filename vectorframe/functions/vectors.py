@@ -22,11 +22,6 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_doubles(v) -> Column:
-    """Cast any numeric array to ``array<double>``."""
-    return col(v).cast("array<double>")
-
-
 def sum_of_squares(v) -> Column:
     """Sum of squared elements, added left to right."""
     return F.aggregate(col(v), F.lit(0.0), lambda acc, x: acc + x * x)
@@ -38,10 +33,6 @@ def magnitude(v) -> Column:
     return F.sqrt(sum_of_squares(v))
 
 
-def vector_abs(v) -> Column:
-    return F.transform(col(v), lambda x: F.abs(x))
-
-
 def vector_divide(a, b) -> Column:
     """Element-wise ``a / b``, giving 0 where ``b`` is 0."""
     return F.zip_with(col(a), col(b), lambda x, y: F.when(y == 0, F.lit(0.0)).otherwise(x / y))
@@ -102,11 +93,6 @@ def nearest_centre(v, centres: list[list[float]]) -> Column:
     return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
-def nearest_distance(v, centres: list[list[float]]) -> Column:
-    """Squared distance from ``v`` to its closest centre."""
-    return F.array_min(F.array(*[squared_distance(v, double_array_literal(c)) for c in centres]))
-
-
 def sphere_project(z, r) -> Column:
     """``[z / |z|, r] / sqrt(1 + r^2)``, or zeros (one longer than ``z``) when ``|z| = 0``.
 
@@ -129,13 +115,9 @@ def vector_text(v) -> Column:
     return F.concat(F.lit("["), F.array_join(col(v).cast("array<string>"), ","), F.lit("]"))
 
 
-# Unrolled forms for narrow vectors of known width ---------------------------------
-#
-# For a vector of a few known elements, plain arithmetic on its elements is
-# compiled by whole-stage code generation, while higher-order functions are
-# interpreted element by element.  These helpers take and return lists of
-# element columns; sums run left to right from 0.0, exactly as ``aggregate``
-# above adds them, so both forms give the same doubles.
+# Unrolled forms for narrow vectors of known width: plain arithmetic on their elements
+# is compiled by whole-stage code generation, while higher-order functions are
+# interpreted element by element.
 
 
 def elements(v, width: int) -> list[Column]:
@@ -143,17 +125,6 @@ def elements(v, width: int) -> list[Column]:
     return [v[j] for j in range(width)]
 
 
-def sum_left(terms: list[Column]) -> Column:
-    total = F.lit(0.0)
-    for t in terms:
-        total = total + t
-    return total
-
-
-def magnitude_of(xs: list[Column]) -> Column:
-    return F.sqrt(sum_left([x * x for x in xs]))
-
-
 def divide_or_zero(x: Column, m: float) -> Column:
     """``x / m`` for a literal ``m``, 0 when ``m`` is 0."""
     return F.lit(0.0) if m == 0 else x / F.lit(float(m))

@@ -23,8 +23,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.vectors import (
     divide_by_scalar,
@@ -32,11 +35,7 @@ from ..functions.vectors import (
     double_array_literal,
     first_element,
     magnitude,
-    magnitude_of,
-    nearest_centre,
     sphere_project,
-    sum_left,
-    vector_append,
     vector_divide,
 )
 from . import cluster
@@ -159,68 +158,63 @@ def fit_preparation(valid: DataFrame, id_col: str = "day_id", width: int = READI
     return PreparedModel(maxima, centres, max_m)
 
 
-def _with_z(scaled: DataFrame, centres: list[list[float]]) -> DataFrame:
-    return scaled.withColumn("cluster", nearest_centre(F.col("s"), centres)).withColumn(
-        "z", vector_append(F.col("s"), F.col("cluster"))
-    )
-
-
-def _narrow_lengths(valid: DataFrame, model: PreparedModel, carry: list) -> DataFrame:
-    """``carry`` columns plus the unrolled ``z_0 .. z_d`` and ``m = |z|``.
-
-    Each step is its own projection over named columns, so every intermediate
-    value is computed once per row; whole-stage code generation fuses the
-    steps into one loop."""
+def _kernel(model: PreparedModel, finish: bool):
+    """Arrow batch function over (..., features, split): each row's prepared vector, or
+    only the length |z| without ``finish``.  Sums run position by position, left to
+    right, so results don't depend on how rows are batched."""
     width = len(next(iter(model.maxima.values())))
-    names = [f"_s{j}" for j in range(width)]
-    scaled = valid.select(*carry, *[e.alias(n) for e, n in zip(_scaled_elements(model.maxima, F.col("split")), names)])
-    keep = [F.col(c) for c in scaled.columns]
-    s_cols = [F.col(n) for n in names]
-    dists = [
-        sum_left([(x - F.lit(float(c))) * (x - F.lit(float(c))) for x, c in zip(s_cols, centre)]).alias(f"_d{i}")
-        for i, centre in enumerate(model.centres)
-    ]
-    with_d = scaled.select(*keep, *dists)
-    d_cols = [F.col(f"_d{i}") for i in range(len(model.centres))]
-    best = F.least(*d_cols) if len(d_cols) > 1 else d_cols[0]
-    cluster = None
-    for i, d in enumerate(d_cols):
-        cluster = F.when(d == best, F.lit(float(i))) if cluster is None else cluster.when(d == best, F.lit(float(i)))
-    with_c = with_d.select(*keep, cluster.alias(f"_s{width}"))
-    z = [F.col(f"_s{j}") for j in range(width + 1)]
-    return with_c.select(*[F.col(c) for c in with_c.columns], magnitude_of(z).alias("_m"))
+    splits = {split: np.array(m) for split, m in model.maxima.items()}
+    centres = np.array(model.centres)
+
+    def run(batches):
+        for batch in batches:
+            *kept, features, split = batch.columns
+            x = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            s = np.zeros((width + 1, len(x)))
+            for name, most in splits.items():
+                own = np.ones(len(x), bool) if name == "*" else np.array([v == name for v in split.to_pylist()], bool)
+                for j in np.flatnonzero(most):
+                    s[j, own] = x[own, j] / most[j]
+            nearest = np.full(len(x), np.inf)
+            for i, centre in enumerate(centres):
+                apart = np.zeros(len(x))
+                for j in range(width):
+                    apart += (s[j] - centre[j]) * (s[j] - centre[j])
+                s[width, apart < nearest] = i
+                nearest = np.minimum(nearest, apart)
+            m = np.zeros(len(x))
+            for z in s:
+                m += z * z
+            m = np.sqrt(m)
+            if not finish:
+                yield pa.RecordBatch.from_arrays([pa.array([m.max(initial=0.0)])], ["m"])
+                continue
+            r = m / model.max_m if model.max_m else np.zeros(len(x))
+            q = np.sqrt(1.0 + r * r)
+            cells = np.zeros((len(x), width + 2))
+            some = m > 0
+            cells[some, :-1] = (s[:, some] / m[some] / q[some]).T
+            cells[some, -1] = r[some] / q[some]
+            ends = np.arange(len(x) + 1, dtype=np.int32) * (width + 2)
+            vectors = pa.ListArray.from_arrays(pa.array(ends), pa.array(cells.ravel()))
+            yield pa.RecordBatch.from_arrays([*kept, vectors], [*batch.schema.names[:-2], "features"])
+
+    return run
 
 
 def apply_preparation(valid: DataFrame, model: PreparedModel, id_col: str = "day_id",
                       keep: tuple[str, ...] = ()) -> DataFrame:
     """(id, split, label, features, *keep) for every valid row, using fitted
-    statistics only: a narrow, per-row projection that needs no shuffle.
-    Narrow vectors are computed element by element in generated code."""
-    label = first_element("targets").alias("label")
-    width = len(next(iter(model.maxima.values())))
-    if width <= WIDE:
-        base = _narrow_lengths(valid, model, [F.col(id_col), F.col("split"), label, *[F.col(k) for k in keep]])
-        m = F.col("_m")
-        with_q = base.select("*", _relative(m, model.max_m).alias("_r"))
-        with_q = with_q.select("*", F.sqrt(F.lit(1.0) + F.col("_r") * F.col("_r")).alias("_q"))
-        z = [F.col(f"_s{j}") for j in range(width + 1)]
-        q, r = F.col("_q"), F.col("_r")
-        cells = [(zj / m) / q for zj in z] + [r / q]
-        zeros = F.array(*[F.lit(0.0) for _ in range(width + 2)])
-        features = F.when(m == 0, zeros).otherwise(F.array(*cells))
-        return with_q.select(F.col(id_col), F.col("split"), F.col("label"), features.alias("features"), *keep)
-    zdf = _with_z(scale_columns(valid, model.maxima), model.centres)
-    r = _relative(magnitude(F.col("z")), model.max_m)
-    return zdf.select(F.col(id_col), F.col("split"), label, sphere_project(F.col("z"), r).alias("features"), *keep)
+    statistics only: a narrow, per-row step that needs no shuffle."""
+    rows = valid.select(id_col, "split", first_element("targets").alias("label"), *keep, "features", F.col("split").alias("_split"))
+    kept = [f for f in rows.schema if f.name not in ("features", "_split")]
+    vectors = T.StructField("features", T.ArrayType(T.DoubleType(), False))
+    return rows.mapInArrow(_kernel(model, True), T.StructType([*kept, vectors])).select(id_col, "split", "label", "features", *keep)
 
 
 def _max_length(rows: DataFrame, maxima: dict[str, list[float]], centres: list[list[float]]) -> float:
-    width = len(next(iter(maxima.values())))
-    if width <= WIDE:
-        lengths = _narrow_lengths(rows, PreparedModel(maxima, centres, 0.0), [F.col("split")])
-        return float(lengths.agg(F.max("_m")).collect()[0][0] or 0.0)
-    z = _with_z(scale_columns(rows, maxima), centres)
-    return float(z.agg(F.max(magnitude(F.col("z")))).collect()[0][0] or 0.0)
+    lengths = rows.select("features", "split").mapInArrow(_kernel(PreparedModel(maxima, centres, 0.0), False), "m double")
+    return float(lengths.agg(F.max("m")).collect()[0][0] or 0.0)
 
 
 def prepare_features(readings: DataFrame, id_col: str = "day_id", width: int = READING_WIDTH, k: int = 2,

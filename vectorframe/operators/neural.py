@@ -48,10 +48,6 @@ def network_to_rows(net: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple]:
     ]
 
 
-def network_frame(spark, net) -> DataFrame:
-    return spark.createDataFrame(network_to_rows(net), "layer int, unit int, bias double, weights array<double>")
-
-
 def forward(net, x: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Activations of every layer and the softmax output for inputs ``x`` (n, d)."""
     acts = [x]

@@ -38,18 +38,6 @@ def pixel_problem(pixels="pixels", n_pixels: int = IMAGE_PIXELS) -> Column:
     )
 
 
-def is_valid_features(features="features", width: int = READING_WIDTH) -> Column:
-    """True for a non-null vector of ``width`` finite numbers.  Written element
-    by element (``get`` never raises out of range), so the check compiles to
-    plain generated code instead of an interpreted higher-order function."""
-    v = col(features)
-    ok = v.isNotNull() & (F.size(v) == width)
-    for j in range(width):
-        x = F.get(v, j)
-        ok = ok & x.isNotNull() & ~F.isnan(x) & (F.abs(x) != INF)
-    return ok
-
-
 def valid_readings(readings: DataFrame, width: int = READING_WIDTH) -> DataFrame:
     """Rows whose features are valid.  The check stays one higher-order
     function: it keeps the generated code of the fused scan, filter and
