@@ -14,6 +14,7 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+FACTOR = 0xD6E8FEB86659FD93  # odd, so it has an inverse
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -23,6 +24,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def powers(factor: int, n: int) -> np.ndarray:
+    """The first n powers of a number, in 64 bits."""
+    out = np.full(n, factor, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets that part them.  Null
     texts are empty."""
@@ -78,10 +86,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, fold:
     codes[65:91] += np.uint64(32 * fold)
     codes = mix((codes + np.uint64(1)) * GOLDEN)
     place = ragged(np.zeros(len(starts), np.int64), lengths)
-    powers = np.full(int(lengths.max()), 0xD6E8FEB86659FD93, np.uint64)
-    powers[0] = 1
-    powers = np.cumprod(powers, dtype=np.uint64)
-    values = codes[data[ragged(starts, lengths)]] * powers[place]
+    values = codes[data[ragged(starts, lengths)]] * powers(FACTOR, int(lengths.max()))[place]
     sums = np.add.reduceat(values, np.cumsum(lengths) - lengths)
     return mix(sums + lengths.astype(np.uint64) * GOLDEN)
 

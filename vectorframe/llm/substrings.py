@@ -1,12 +1,15 @@
 """Passages that occur in several documents, found by content-defined chunks.
 
-A gear hash rolls over the bytes of each text, and a chunk ends wherever the hash
-falls in a small range.  Whether it does depends on the last bytes only, so the same
-passage is cut in the same places wherever it stands, and text inserted before it
-moves no boundary.  Chunks with equal digests in different documents are copies, and
-neighbouring copies join into passages.
+A gear hash rolls over the bytes of each text, and a chunk ends wherever the hash is
+the lowest of its surroundings.  Whether it is depends on the nearby bytes only, so the
+same passage is cut in the same places wherever it stands, and text inserted before it
+moves no boundary.  A stretch that repeats itself is cut once in every period.
 
-Digests are counted first.  Only chunks whose digest occurs in several documents are
+From each boundary on, as many chunks as reach ``WINDOW_BYTES`` make a window.  Windows
+with equal digests in different documents are copies.  Neighbouring windows overlap, so
+copies that follow one another join into passages that were copied in one piece.
+
+Digests are counted first.  Only windows whose digest occurs in several documents are
 then sent on with their places.
 """
 
@@ -20,39 +23,66 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from .kernels import GOLDEN, mix, slices, text_bytes, word_hashes
+from .kernels import FACTOR, GOLDEN, mix, powers, slices, text_bytes, word_hashes
 from .marks import marked, marks
 
 CHUNK_BYTES = 24  # mean length of a chunk
+WINDOW_BYTES = 64  # least length of a window
+GEAR_BYTES = 16  # bytes that the rolling hash covers
 LEAST_CHARS = 100  # shortest passage that counts
 
 
-def cuts(data: np.ndarray, chunk_bytes: int) -> np.ndarray:
-    """True for bytes that end a chunk: the gear hash of the 16 bytes up to there,
-    hash = 2 * hash + gear[byte] in 16 bits, lies in the lowest part of its range."""
+def cuts(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int) -> np.ndarray:
+    """Where chunks begin: at every text, and after each byte whose gear hash, hash =
+    2 * hash + gear[byte] in 16 bits, is the lowest within half a chunk on both sides.
+    Bytes so near to an end of their text that its neighbour would count are left out."""
     gear = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * GOLDEN).astype(np.uint16)
     rolled = gear[data]
-    for step in (1, 2, 4, 8):  # doubles the number of bytes that the hash covers
+    step = 1
+    while step < GEAR_BYTES:  # doubles the number of bytes that the hash covers
         rolled[step:] = rolled[step:] + (rolled[:-step] << np.uint16(step))
-    return rolled < np.uint16(65536 // chunk_bytes)
-
-
-def chunks(column: pa.Array, chunk_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For a slice of texts at a time: row, digest, and start and end in characters of
-    every chunk."""
+        step *= 2
+    half = chunk_bytes // 2
+    around, width = rolled, 1
+    while width < 2 * half + 1:  # the lowest hash of ever longer runs
+        more = min(width, 2 * half + 1 - width)
+        around = np.minimum(around[:-more], around[more:])
+        width += more
+    at = np.flatnonzero(rolled[half : half + len(around)] == around) + half
+    text = np.searchsorted(offsets, at, "right") - 1
+    own = (at - offsets[text] >= GEAR_BYTES - 1 + half) & (offsets[text + 1] - at > half)
+    starts = np.unique(np.concatenate((offsets[:-1], at[own] + 1)))
+    return starts[starts < len(data)]
+
+
+def windows(column: pa.Array, chunk_bytes: int, window_bytes: int = WINDOW_BYTES) -> Iterator[tuple[np.ndarray, ...]]:
+    """For a slice of texts at a time: row, digest, start, end and start of the next
+    window, in characters, of every window.  Equal windows that follow one another in
+    a text are one, from the start of the first to the end of the last."""
     data, offsets = text_bytes(column)
     for i, j in slices(offsets):
         part, own = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
         if not len(part):
             continue
-        last = np.flatnonzero(cuts(part, chunk_bytes)) + 1
-        starts = np.unique(np.concatenate((own[:-1], last)))
-        starts = starts[starts < len(part)]
+        starts = cuts(part, own, chunk_bytes)
         ends = np.append(starts[1:], len(part))
         row = np.searchsorted(own, starts, "right") - 1
-        digests = word_hashes(part, starts, ends - starts, fold=False).view(np.int64)
+        # The last chunk of each window: where it is long enough, or where the text ends.
+        final = np.searchsorted(starts, own[row + 1]) - 1
+        last = np.minimum(np.searchsorted(ends, starts + window_bytes), final)
+        # Of the windows that end with the text, the first covers the others.
+        whole = np.concatenate(([True], (last[1:] != final[1:]) | (last[:-1] != final[:-1]) | (row[1:] != row[:-1])))
+        # A window's digest is a polynomial of its chunks' digests, from running sums.
+        chunks = word_hashes(part, starts, ends - starts, fold=False) * powers(FACTOR, len(starts))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(chunks, dtype=np.uint64)))
+        digests = mix((sums[last + 1] - sums[:-1]) * powers(pow(FACTOR, -1, 1 << 64), len(starts))).view(np.int64)
+        row, digests, starts, following, ends = row[whole], digests[whole], starts[whole], ends[whole], ends[last[whole]]
+        fresh = np.concatenate(([True], (digests[1:] != digests[:-1]) | (row[1:] != row[:-1])))
+        first = np.flatnonzero(fresh)
+        final = np.append(first[1:], len(row)) - 1
+        row, base = row[first], own[row[first]]
         chars = np.concatenate(([0], np.cumsum((part & 0xC0) != 0x80)))
-        yield row + i, digests, chars[starts] - chars[own[row]], chars[ends] - chars[own[row]]
+        yield row + i, digests[first], *(chars[x] - chars[base] for x in (starts[first], ends[final], following[final]))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text", chunk_bytes: int = CHUNK_BYTES,
@@ -62,16 +92,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     Returns (id, start, end, first_id, is_first): the passage is text[start:end] in
     characters, ``first_id`` is the smallest id that holds it, and ``is_first`` marks
     the occurrence that stays when copies are removed.  A stretch copied from several
-    documents has a row for each.  Texts without such a
-    passage, null and empty ones among them, have no row.  Passages repeated only
-    within one document don't count.  Rows with a null id take no part."""
+    documents has a row for each, and these may overlap.  Texts without such a passage,
+    null and empty ones among them, have no row.  Passages repeated only within one
+    document don't count.  Rows with a null id take no part."""
     spark = docs.sparkSession
     folder = work_dir(spark, "passages")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text")).filter("id IS NOT NULL")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, digests, _, _ in chunks(batch.column(1), chunk_bytes):
+            for row, digests, *_ in windows(batch.column(1), chunk_bytes):
                 order = np.lexsort((row, digests))
                 row, digests = row[order], digests[order]
                 once = np.concatenate(([True], (row[1:] != row[:-1]) | (digests[1:] != digests[:-1])))
@@ -84,33 +114,26 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for row, digests, start, end in chunks(batch.column(1), chunk_bytes):
+            for row, digests, *places in windows(batch.column(1), chunk_bytes):
                 keep = marked(several.value, digests)
-                columns = [digests[keep], ids[row[keep]], start[keep].astype(np.int32), end[keep].astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["digest", "id", "start", "end"])
+                columns = [digests[keep], ids[row[keep]], *(p[keep].astype(np.int32) for p in places)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["digest", "id", "start", "end", "next"])
 
-    docs.mapInArrow(locate, "digest long, id long, start int, end int").write.parquet(folder)
+    docs.mapInArrow(locate, "digest long, id long, start int, end int, next int").write.parquet(folder)
     places = spark.read.parquet(folder)
     shared = places.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("first_id < last_id")
     copies = places.join(shared.drop("last_id"), "digest").withColumn("is_first", F.col("id") == F.col("first_id"))
-    # Copied chunks that touch are one stretch.
+    # Copied windows that follow one another are one stretch, in parts by the first document that has them.
     along = Window.partitionBy("id").orderBy("start")
-    stretches = copies.withColumn("new", (F.coalesce(F.lag("end").over(along), F.lit(-1)) != F.col("start")).cast("int"))
-    stretches = stretches.withColumn("stretch", F.sum("new").over(along))
-    # A short chunk may be a common phrase, first seen anywhere; it goes with the long ones beside it.
-    inside = Window.partitionBy("id", "stretch").orderBy("start")
-    telling = F.when(F.col("end") - F.col("start") >= chunk_bytes, F.struct("is_first", "first_id"))
-    nearest = F.coalesce(
-        F.last(telling, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0)),
-        F.first(telling, ignorenulls=True).over(inside.rowsBetween(0, Window.unboundedFollowing)),
-        F.struct("is_first", "first_id"))
+    follows = F.coalesce(F.lag("next").over(along) == F.col("start"), F.lit(False))
+    turns = ~follows | (F.lag("first_id").over(along) != F.col("first_id"))
+    parts = copies.select(
+        "*", F.sum((~follows).cast("int")).over(along).alias("stretch"), F.sum(turns.cast("int")).over(along).alias("part"))
+    parts = parts.groupBy("id", "stretch", "part", "first_id", "is_first").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     whole = Window.partitionBy("id", "stretch")
     length = F.max("end").over(whole) - F.min("start").over(whole)
-    passages = stretches.withColumn("nearest", nearest).withColumn("length", length).filter(F.col("length") >= least_chars)
-    turn = (F.coalesce(F.lag("nearest").over(inside), F.col("nearest")) != F.col("nearest")).cast("int")
-    passages = passages.withColumn("turn", turn).withColumn("part", F.sum("turn").over(inside))
-    return passages.groupBy("id", "stretch", "part", "nearest").agg(F.min("start").alias("start"), F.max("end").alias("end")).select(
-        F.col("id").alias(id_col), "start", "end", "nearest.first_id", "nearest.is_first")
+    return parts.withColumn("length", length).filter(F.col("length") >= least_chars).select(
+        F.col("id").alias(id_col), "start", "end", "first_id", "is_first")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
