@@ -16,39 +16,49 @@ from pyspark.sql import functions as F
 
 from vectorframe.llm import bpe, jaccard, mixing, quality
 from vectorframe.llm.digest_index import DigestIndex
-from vectorframe.session import table, work_dir
+from vectorframe.session import sized, table, work_dir
 
 # Documents whose probability of good quality is lower are dropped.
 LEAST_SCORE = 0.3
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; rows without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, judged: DataFrame, gone: str) -> DataFrame:
+    """``docs`` without the ids of which every row is ``gone``; rows without an id stay,
+    and so do different texts under one id as long as one of them stays."""
+    dropped = judged.groupBy("doc_id").agg(F.every(F.expr(gone)).alias("_gone")).filter("_gone")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the rules learned from ``labels`` do not reject."""
     model = quality.fit(docs, table(spark, sf_dir, "labels"))
-    return quality.score(docs, model, out="_score").filter(F.col("_score") >= LEAST_SCORE).drop("_score")
+    # Other columns travel in one, so that their names can't clash with those of the scoring.
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    kept = quality.score(docs.select("text", others), model).filter(F.col("score") >= LEAST_SCORE)
+    return kept.select(*[c if c == "text" else f"others.{c}" for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text.  Rows that repeat an id and its text become one."""
     index = DigestIndex(spark, f"digests_{uuid.uuid4().hex[:12]}", work_dir(spark, "digest_index"))
-    return _without(docs, index.add(docs).filter("NOT kept"))
+    judged = sized(index.add(docs))
+    again = judged.filter("kept").groupBy("doc_id").count().filter("count > 1")
+    once = docs.join(again, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return _without(once, judged, "NOT kept").unionByName(_without(repeated, judged, "NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by similar five-word shingles."""
     groups = jaccard.jaccard_components(docs)
-    return _without(docs, groups.filter("doc_id <> component_id"))
+    return _without(docs, groups, "doc_id <> component_id")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the weighted mix of sources takes them."""
-    taken = mixing.mix(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(taken, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    taken = mixing.mix(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    places = taken.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")))
+    return docs.join(places, "doc_id").select(*[docs[c] for c in docs.columns])
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
