@@ -103,15 +103,10 @@ def _lloyd_round(points: DataFrame, vector: str, fits: dict[int, list[list[float
     Returns ``{k: {cluster: [rounded mean per position]}}`` for clusters with points."""
     partial = _partials(points, vector, fits)
     cells = partial.select("k", "cluster", "n", F.posexplode("sums").alias("pos", "x"))
-    per_pos = cells.groupBy("k", "cluster", "pos").agg(
-        F.round(F.sum("x") / F.sum("n"), ROUND_DIGITS).alias("x")
-    )
-    means = per_pos.groupBy("k", "cluster").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("pos", "x"))), lambda e: e["x"]).alias("m")
-    )
+    means = cells.groupBy("k", "cluster", "pos").agg(F.round(F.sum("x") / F.sum("n"), ROUND_DIGITS).alias("x"))
     out: dict[int, dict[int, list[float]]] = {k: {} for k in fits}
-    for r in means.collect():
-        out[r["k"]][r["cluster"]] = [float(x) for x in r["m"]]
+    for r in means.collect():  # one number per cluster and position
+        out[r["k"]].setdefault(r["cluster"], [0.0] * width)[r["pos"]] = r["x"]
     return out
 
 
