@@ -2,7 +2,9 @@
 
 Known patterns are assignments to names such as ``password``, access keys and long
 hexadecimal strings.  Any other long string is tried as hexadecimal, base 32, base 36
-or base 64, whichever alphabet it fits.  Three tests ask whether its characters are a
+or base 64, whichever alphabet it fits.  Keys often stand behind a prefix or in a path,
+so the long parts between separators are tried too, and groups of hexadecimal digits,
+as in a UUID, are tried as one string.  Three tests ask whether its characters are a
 random draw from that alphabet: a chi-squared test of equal frequencies, a test of the
 number of runs above and below the middle of the alphabet, and the serial correlation
 of neighbours.  Ordinary names, paths and words fail at least one.
@@ -26,6 +28,16 @@ ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+
+
+def _part(inside: str, beside: str) -> str:
+    """Pattern of a whole run of ``inside`` that has a character of ``beside`` next to it."""
+    return f"(?<=[{beside}])[{inside}]{{20,}}|(?<![{inside}])[{inside}]{{20,}}+(?=[{beside}])"
+
+
+# Parts of candidates.  No two of these patterns, nor CANDIDATE, match the same string.
+PARTS = [_part("A-Za-z0-9_-", "+/"), _part("A-Za-z0-9", "_-")]
+GROUPS = r"(?<![A-Za-z0-9])[0-9A-Fa-f]{4,12}(?:[_-][0-9A-Fa-f]{4,12}){2,7}(?![A-Za-z0-9])"
 KINDS = ["assign", "access", "hex", "random"]
 LENGTHS = [20, 28, 40, 64, 128]  # where the classes of length begin
 BINS = 400  # of the logarithm of a p-value, 20 to a power of ten
@@ -35,6 +47,7 @@ ENCODINGS = [
     (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", "0123456789abcdef"),
     (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", "0123456789ABCDEF"),
     (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    (r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     (r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 ]
@@ -96,6 +109,16 @@ def randomness(string: Column) -> Column:
     return F.when(alphabet.isNotNull(), tests(alphabet, plain))
 
 
+def _outermost(spans: Column) -> Column:
+    """Spans that lie in no other one, of spans that are nested or apart."""
+    ordered = F.array_sort(F.transform(spans, lambda m: F.struct(m["start"].alias("start"), (-m["end"]).alias("back"), m["end"].alias("end"))))
+
+    def step(out: Column, m: Column) -> Column:
+        return F.when(F.get(out, F.size(out) - 1)["end"] >= m["end"], out).otherwise(F.array_append(out, m))
+
+    return F.aggregate(ordered, F.slice(ordered, 1, 0), step)
+
+
 def _class(length: Column) -> Column:
     return sum(((length >= b).cast("int") for b in LENGTHS[1:]), F.lit(0))
 
@@ -125,8 +148,9 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text: str = "text", rate: floa
     sorted so, in characters with the end exclusive; ``order`` is the place in KINDS.
 
     Matches of one kind don't overlap; those of different kinds may, but a random
-    string is left out where a known pattern covers part of it.  Null and empty texts
-    have no spans.  Repeated rows are judged each."""
+    string is left out where a known pattern covers part of it, and so are random parts
+    of a random string.  Null and empty texts have no spans.  Repeated rows are judged
+    each."""
     folder = work_dir(docs.sparkSession, "secrets")
     body = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast("array<struct<start:int,end:int,match:string>>")
@@ -136,14 +160,17 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text: str = "text", rate: floa
     def found(test: Column, pattern: str) -> Column:
         return F.when(test, matches(body, pattern)).otherwise(none)
 
+    long = F.regexp_like(body, F.lit(CANDIDATE))
+    joined = F.transform(found(long, GROUPS), lambda m: m.withField("match", F.translate(m["match"], "_-", "")))
+    candidates = F.concat(*[found(long, p) for p in [CANDIDATE, *PARTS]], F.filter(joined, lambda m: F.length(m["match"]) >= 20))
+
     docs.select(
         F.col(id_col).alias("id"),
         F.filter(found(named, ASSIGNMENT), lambda m: F.length(F.regexp_extract(m["match"], ASSIGNMENT, 2)) >= 6).alias("assign"),
         found(F.contains(body, F.lit("AKIA")), ACCESS_KEY).alias("access"),
-        found(F.regexp_like(body, F.lit(CANDIDATE)), HEX).alias("hex"),
+        found(long, HEX).alias("hex"),
         F.transform(
-            found(F.regexp_like(body, F.lit(CANDIDATE)), CANDIDATE),
-            lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), randomness(m["match"]).alias("p"))).alias("random"),
+            candidates, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), randomness(m["match"]).alias("p"))).alias("random"),
     ).write.parquet(folder)
     spans = docs.sparkSession.read.parquet(folder)
 
@@ -154,7 +181,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text: str = "text", rate: floa
         covered = F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
         return (m["p"] > F.element_at(levels, _class(m["end"] - m["start"]) + 1)) & ~covered
 
-    columns = [F.col("assign"), F.col("access"), F.col("hex"), F.filter("random", is_random)]
+    columns = [F.col("assign"), F.col("access"), F.col("hex"), _outermost(F.filter("random", is_random))]
 
     def tagged(spans: Column, order: int) -> Column:
         return F.transform(spans, lambda m: F.struct(m["start"].alias("start"), F.lit(order).alias("order"), m["end"].alias("end")))
