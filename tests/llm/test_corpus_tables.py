@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from vectorframe.llm import mixing, quality, sharding, vector_search
+from vectorframe.llm import mixing, quality, queries, sharding, vector_search
 from vectorframe.llm.components import components
 
 
@@ -56,6 +56,21 @@ def test_placement_is_by_key_and_keeps_every_row(spark, scratch):
     assert spark.read.parquet(f"{scratch}/shards").count() == len(rows)
 
 
+def test_placed_documents_are_written_to_their_shards_whole(spark, scratch, monkeypatch):
+    rows = [(i, f"text {i}" * (i % 7), "hot" if i % 3 else None) for i in range(300)] + [(None, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    monkeypatch.setattr(queries, "work_dir", lambda spark, job: f"{scratch}/{job}")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    placed = {(r.doc_id, r.shard) for r in queries.place_documents(spark, scratch).collect()}
+    assert placed == {(r.doc_id, r.shard) for r in sharding.place(docs, queries.SHARDS).collect()}
+    written = spark.read.parquet(f"{scratch}/shards").select(docs.columns)
+    assert Counter(map(tuple, written.collect())) == Counter(rows)
+
+    monkeypatch.setattr(queries, "work_dir", lambda spark, job: f"{scratch}/none/{job}")
+    docs.limit(0).write.parquet(f"{scratch}/none/documents.parquet")
+    assert queries.place_documents(spark, f"{scratch}/none").count() == 0
+
+
 def test_top_k_equals_a_full_comparison(spark):
     rng = np.random.default_rng(4)
     vectors = [rng.normal(size=8).round(2).tolist() for _ in range(300)] + [[0.5] * 8] * 40

@@ -94,5 +94,8 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def place_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard of every document among 64."""
-    return sharding.place(table(spark, tables_dir, "documents").select("doc_id"), SHARDS)
+    """Write all documents to 64 shards and return where each one lies."""
+    docs, folder = table(spark, tables_dir, "documents"), work_dir(spark, "shards")
+    sharding.write_shards(docs, SHARDS, folder)
+    # With the schema given, a table without rows can be read back too.
+    return spark.read.schema(f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shard string").parquet(folder)
