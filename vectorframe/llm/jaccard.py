@@ -298,7 +298,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     members = described.filter("part IS NULL")
     nodes = members.filter("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"), F.max("n").alias("n"))
 
-    with_neighbour = spark.sparkContext.broadcast(marks(near, "node"))
+    with_neighbour = spark.sparkContext.broadcast(marks(near, "node", near.count()))
     sets = _sets(docs, size, with_neighbour).groupBy("node").agg(F.first("tokens").alias("tokens"))
     blocks = near.join(nodes, "node").groupBy("component").agg(F.ceil(F.sum("n") / block_tokens).cast("int").alias("blocks"))
     pairs = F.expr(

@@ -10,7 +10,8 @@ with equal digests in different documents are copies.  Neighbouring windows over
 copies that follow one another join into passages that were copied in one piece.
 
 Digests are counted first.  Only windows whose digest occurs in several documents are
-then sent on with their places.
+then sent on with their places.  Tasks select them with a filter that grows with the
+number of such digests.  Where these are too many for it, a join selects the rest.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from .kernels import FACTOR, GOLDEN, mix, powers, slices, text_bytes, word_hashes
-from .marks import marked, marks
+from .marks import MOST_BITS, marked, marks
 
 CHUNK_BYTES = 24  # mean length of a chunk
 WINDOW_BYTES = 64  # least length of a window
@@ -86,7 +87,7 @@ def windows(column: pa.Array, chunk_bytes: int, window_bytes: int = WINDOW_BYTES
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text", chunk_bytes: int = CHUNK_BYTES,
-                      least_chars: int = LEAST_CHARS) -> DataFrame:
+                      least_chars: int = LEAST_CHARS, most_bits: int = MOST_BITS) -> DataFrame:
     """Every stretch of at least ``least_chars`` characters that other documents hold too.
 
     Returns (id, start, end, first_id, is_first): the passage is text[start:end] in
@@ -109,7 +110,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int32))], ["digest", "n"])
 
     counted = docs.mapInArrow(count, "digest long, n int").groupBy("digest").agg(F.sum("n").alias("n"))
-    several = spark.sparkContext.broadcast(marks(counted.filter("n > 1"), "digest"))
+    counted.filter("n > 1").select("digest").write.parquet(f"{folder}/repeated")
+    repeated = spark.read.parquet(f"{folder}/repeated")
+    n_repeated = repeated.count()
+    several = spark.sparkContext.broadcast(marks(repeated, "digest", n_repeated, most_bits))
 
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,8 +123,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
                 columns = [digests[keep], ids[row[keep]], *(p[keep].astype(np.int32) for p in places)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["digest", "id", "start", "end", "next"])
 
-    docs.mapInArrow(locate, "digest long, id long, start int, end int, next int").write.parquet(folder)
-    places = spark.read.parquet(folder)
+    located = docs.mapInArrow(locate, "digest long, id long, start int, end int, next int")
+    if 8 * n_repeated > most_bits:  # more than about one in eight other windows would pass
+        located = located.join(repeated, "digest", "left_semi")
+    located.write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places")
     shared = places.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("first_id < last_id")
     copies = places.join(shared.drop("last_id"), "digest").withColumn("is_first", F.col("id") == F.col("first_id"))
     # Copied windows that follow one another are one stretch, in parts by the first document that has them.
