@@ -4,7 +4,7 @@ Two documents link when the Jaccard similarity of their n-gram sets reaches a
 threshold.  If all sets are put in one global order of tokens, two similar sets must
 share a token among their first few (the prefix), whatever the order is.
 
-1. Each task counts tokens into a table of fixed size.  The sum over all tasks puts
+1. Each task counts tokens into a table whose size follows that of the texts.  The sum over all tasks puts
    rare tokens first, so that passages which many documents share stay out of the
    prefixes.
 2. Sets that share a prefix token are joined into neighbourhoods.  No pair of sets
@@ -35,9 +35,10 @@ from .components import components
 from .kernels import mix, shingle_hashes, slices, text_bytes, word_hashes, word_spans
 from .marks import marked, marks
 
-COUNTER_BITS = 23  # the token table has 2**23 counters, in PARTS rows
-COUNTERS = 1 << COUNTER_BITS
-PARTS = 64
+TOKEN_BYTES = 6  # of text for each token, about
+TOKENS_PER_COUNTER = 10  # about, up to MOST_COUNTERS
+PART = 1 << 17  # counters in one row of the token table, and the least there are
+MOST_COUNTERS = 1 << 26  # 64 MB of classes, which every task holds
 RUN_SETS = 100_000  # sets with one prefix token that are joined in one task
 BLOCK_TOKENS = 1_000_000  # tokens of the sets in one block
 
@@ -74,30 +75,41 @@ def short_prefix_length(n: int, percent: int) -> int:
     return n + 1 + (-2 * percent * n // (100 + percent))
 
 
-def _describe(docs: DataFrame, size: int, folder: str) -> None:
+def n_counters(text_bytes: int) -> int:
+    """Counters for the tokens of so many bytes of text, a power of two."""
+    wanted = text_bytes // (TOKEN_BYTES * TOKENS_PER_COUNTER)
+    return min(max(PART, 1 << wanted.bit_length()), MOST_COUNTERS)
+
+
+def _slots(tokens: np.ndarray, counters: int) -> np.ndarray:
+    return (tokens >> np.uint64(65 - counters.bit_length())).astype(np.int64)
+
+
+def _describe(docs: DataFrame, size: int, folder: str, counters: int) -> None:
     """Write each document's set hash and size, and each task's token counts."""
+    parts = counters // PART
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
+        counts = np.zeros(counters, np.uint16)
         schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("node", pa.int64()), ("part", pa.int32()), ("counts", pa.binary())])
         for batch in batches:
             ids, found = batch.column(0), list(token_sets(batch.column(1), size))
             for k in range(0, len(found), 512):
-                slots = np.concatenate([t for _, t, _ in found[k : k + 512]]) >> np.uint64(64 - COUNTER_BITS)
-                np.add.at(counts, slots.astype(np.int64), 1)
+                slots, more = np.unique(_slots(np.concatenate([t for _, t, _ in found[k : k + 512]]), counters), return_counts=True)
+                counts[slots] = np.minimum(counts[slots] + more, 65535)
             n = pa.array([len(t) for _, t, _ in found], pa.int64())
             node = pa.array([h if len(t) else None for _, t, h in found], pa.int64())
             blank = [pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())]
             yield pa.RecordBatch.from_arrays([ids, n, node, *blank], schema=schema)
-        rows = [zlib.compress(c.tobytes(), 1) for c in np.split(np.minimum(counts, 65535).astype(np.uint16), PARTS)]
-        blank = [pa.nulls(PARTS, pa.int64())] * 3
-        yield pa.RecordBatch.from_arrays([*blank, pa.array(range(PARTS), pa.int32()), pa.array(rows, pa.binary())], schema=schema)
+        rows = [zlib.compress(c.tobytes(), 1) for c in np.split(counts, parts)]
+        blank = [pa.nulls(parts, pa.int64())] * 3
+        yield pa.RecordBatch.from_arrays([*blank, pa.array(range(parts), pa.int32()), pa.array(rows, pa.binary())], schema=schema)
 
     docs.mapInArrow(run, "id long, n long, node long, part int, counts binary").write.parquet(folder)
 
 
-def _rarity(described: DataFrame) -> np.ndarray:
-    """A class from 0 (rare) to 255 for every counter, 8 MB in all."""
+def _rarity(described: DataFrame, counters: int) -> np.ndarray:
+    """A class from 0 (rare) to 255 for every counter, a byte each."""
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -111,9 +123,9 @@ def _rarity(described: DataFrame) -> np.ndarray:
 
     counts = described.filter("part IS NOT NULL").select("part", "counts")
     rows = counts.repartition("part").mapInArrow(add, "part int, level binary").collect()
-    level = np.zeros(COUNTERS, np.uint8)
+    level = np.zeros(counters, np.uint8)
     for part, part_level in rows:
-        level[part * (COUNTERS // PARTS) : (part + 1) * (COUNTERS // PARTS)] = np.frombuffer(part_level, np.uint8)
+        level[part * PART : (part + 1) * PART] = np.frombuffer(part_level, np.uint8)
     return level
 
 
@@ -131,7 +143,7 @@ def _postings(docs: DataFrame, size: int, percent: int, levels: Broadcast, run_s
                 if not n or node in seen:
                     continue
                 seen.add(node)
-                rank = level[(tokens >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.uint64)
+                rank = level[_slots(tokens, len(level))].astype(np.uint64)
                 # The class, then 56 bits of the token: the order and the token in one number.
                 ordered = np.sort(rank << np.uint64(56) | mix(tokens) >> np.uint64(8))[: prefix_length(n, percent)]
                 keys.append(ordered)
@@ -289,9 +301,10 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     spark = docs.sparkSession
     folder = work_dir(spark, "sets")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-    _describe(docs, size, f"{folder}/described")
+    counters = n_counters(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    _describe(docs, size, f"{folder}/described", counters)
     described = spark.read.parquet(f"{folder}/described")
-    levels = spark.sparkContext.broadcast(_rarity(described))
+    levels = spark.sparkContext.broadcast(_rarity(described, counters))
     near = neighbourhoods(docs, size, percent, levels, run_sets)
     near.write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
