@@ -64,10 +64,11 @@ def space_table() -> np.ndarray:
     return table
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and length of every word in ``data`` and the number of words of
-    each document; ``offsets`` part the documents and begin at 0."""
-    inside = ~space_table()[data]
+    each document; ``offsets`` part the documents and begin at 0.  ``apart`` says of
+    each byte value whether it parts words, white space alone unless given."""
+    inside = ~(space_table() if apart is None else apart)[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     before = np.concatenate(([False], inside[:-1])) & ~first[:-1]

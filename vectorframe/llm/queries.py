@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table, work_dir
-from . import bpe, jaccard, mixing, quality, secrets, sharding, substrings, vector_search
+from . import bpe, jaccard, mixing, quality, secrets, sharding, substrings, toxicity, vector_search
 from .digest_index import DigestIndex
 from .token_rollup import TokenRollup, count_tokens
 
@@ -99,3 +99,11 @@ def place_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     sharding.write_shards(docs, SHARDS, folder)
     # With the schema given, a table without rows can be read back too.
     return spark.read.schema(f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shard string").parquet(folder)
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out fifth."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, table(spark, tables_dir, "labels"))
+    return toxicity.score(docs, model).select(
+        "doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
