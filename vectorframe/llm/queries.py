@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table, work_dir
-from . import bpe, jaccard, mixing, quality, secrets, sharding, substrings, toxicity, vector_search
+from . import bpe, jaccard, merkle, mixing, quality, secrets, sharding, substrings, toxicity, vector_search
 from .digest_index import DigestIndex
 from .token_rollup import TokenRollup, count_tokens
 
@@ -107,3 +108,17 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit(docs, table(spark, tables_dir, "labels"))
     return toxicity.score(docs, model).select(
         "doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def verify_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hash all documents into one root, then check every document against it as if it
+    came from elsewhere, where a fifth of the texts lost their capital letters."""
+    docs = table(spark, tables_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = docs.select("doc_id", "source", merkle.leaf_digest(*columns, "text").alias("leaf"), F.when(changed, merkle.leaf_digest(*columns, small)).alias("received"))
+    found = F.coalesce("row.received", "row.leaf")
+    return merkle.prove_rows(leaves).select(
+        "row.doc_id", "row.leaf", "subroot", "root", merkle.siblings_digest("proof").alias("proof_sha256"),
+        merkle.folded(found, "proof").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
