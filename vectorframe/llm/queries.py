@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table, work_dir
-from . import bpe, jaccard, merkle, mixing, quality, secrets, sharding, substrings, toxicity, vector_search
+from . import alignment, bpe, jaccard, merkle, mixing, quality, secrets, sharding, substrings, toxicity, vector_search
 from .digest_index import DigestIndex
 from .token_rollup import TokenRollup, count_tokens
 
@@ -122,3 +122,14 @@ def verify_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merkle.prove_rows(leaves).select(
         "row.doc_id", "row.leaf", "subroot", "root", merkle.siblings_digest("proof").alias("proof_sha256"),
         merkle.folded(found, "proof").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer match in every document."""
+    files = [alignment.read_file(spark, os.path.join(os.environ["TOKENIZER_DIR"], f)) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.align(table(spark, tables_dir, "documents").select("doc_id", "text"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    folder = work_dir(spark, "aligned")
+    aligned.withColumn("groups_sha256", digest).drop("text", "groups").write.option("compression", "zstd").parquet(folder)
+    return alignment.rate_links(spark.read.parquet(folder)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
