@@ -13,7 +13,7 @@ are looked up by a shuffled join.
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -21,12 +21,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import sized, work_dir
+from .bpe import SPLIT_PATTERN
 from .kernels import slices, text_bytes
 
 MAX_PAIRS = 4_000_000  # 48 MB
@@ -41,23 +42,28 @@ def read_file(spark: SparkSession, path: str) -> bytes:
 
 
 class ByteTokenizer:
-    """A byte-level tokenizer of a JSON file.  Special tokens in texts are plain text."""
+    """A byte-level BPE tokenizer of a JSON file.  Special tokens in texts are plain text."""
 
     def __init__(self, file: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.model = tokenizers.Tokenizer.from_str(file.decode())
-        self.model.encode_special_tokens = True
+        parts = json.loads(file)
+        ids = parts["model"]["vocab"]
+        merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in parts["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the tokenizer's ids don't follow the order of its merges")
         # Printable Latin-1 characters stand for their own byte, and those from U+0100 on
         # for the other bytes in order.
         printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         letters = {chr(b): b for b in printable}
         letters |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in printable)}
-        self.tokens = [b""] * (max(self.model.get_vocab().values()) + 1)
-        for token, i in self.model.get_vocab().items():
-            self.tokens[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+        self.tokens = [b""] * (max(ids.values()) + 1)
+        for token, i in ids.items():
+            self.tokens[i] = bytes(letters[c] for c in token)
+        special = {t["id"] for t in parts["added_tokens"]}
+        ranks = {token: i for i, token in enumerate(self.tokens) if i not in special}
+        self.model = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        return [self.model.encode_ordinary(" " + t) for t in texts]
 
 
 class PieceTokenizer:
@@ -102,27 +108,29 @@ class Aligner:
         marks = [(a.tokens, ","), (a.tokens, "|"), (b.tokens, ","), (b.tokens, ";")]
         self.names = _vocabulary([f"{i}{mark}".encode() for tokens, mark in marks for i in range(len(tokens))])
 
-    def _usable(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both sides; none for texts that either side doesn't spell as they are."""
-        a, b = self.a.encode(texts), self.b.encode(texts)
-        for side, vocabulary in ((a, self.a_bytes), (b, self.b_bytes)):
-            ids, counts = _flat(side)
+    def _sides(self, texts: list[str]) -> list[pd.DataFrame]:
+        """The tokens of both sides with their places; none for texts that either side
+        doesn't spell as they are."""
+        usable = np.array([bool(t) for t in texts], bool)
+        found = []
+        for tokenizer, vocabulary in ((self.a, self.a_bytes), (self.b, self.b_bytes)):
+            ids, counts = _flat(tokenizer.encode(texts))
             data, offsets = _spelled(vocabulary.take(pa.array(ids)))
-            cuts = offsets[np.concatenate(([0], np.cumsum(counts)))]
+            cuts = offsets[np.concatenate(([0], np.cumsum(counts)))].tolist()
             for k, text in enumerate(texts):
-                if not text or data[cuts[k] : cuts[k + 1]].tobytes() != b" " + text.encode():
-                    a[k], b[k] = [], []
-        return a, b
+                usable[k] &= data[cuts[k] : cuts[k + 1]].tobytes() == b" " + text.encode()
+            found.append((ids, np.repeat(np.arange(len(texts)), counts), np.diff(offsets)))
+        sides = []
+        for ids, doc, lengths in found:
+            kept = usable[doc]
+            ends = np.cumsum(lengths[kept])
+            sides.append(pd.DataFrame({"start": ends - lengths[kept], "end": ends, "doc": doc[kept], "id": ids[kept]}))
+        return sides
 
     def align(self, texts: list[str]) -> dict[str, np.ndarray | pa.Array]:
         """For each text: tokens of both sides, groups (their number and as text) and
         links; and for all of them the linked tokens and the text they are in."""
-        sides = []
-        for lists, vocabulary in zip(self._usable(texts), (self.a_bytes, self.b_bytes)):
-            ids, counts = _flat(lists)
-            offsets = _spelled(vocabulary.take(pa.array(ids)))[1]
-            sides.append(pd.DataFrame({"start": offsets[:-1], "end": offsets[1:], "doc": np.repeat(np.arange(len(texts)), counts), "id": ids}))
-        a, b = sides
+        a, b = self._sides(texts)
         a["a"], b["b"] = a.index, b.index
         # Tokens of b that cover the first byte of one of a, and the other way round.
         # Pairs that begin together turn up both times and are taken once.
