@@ -6,6 +6,7 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,26 @@ def test_average_parameters_counts_copies_once(spark):
         params.average_parameters(bad).collect()
 
 
+def test_units_are_added_up_one_at_a_time():
+    """Whatever the batches, a unit is handed on as soon as the next one begins."""
+    units = [(r, layer, unit) for r in range(4) for layer in (1, 2) for unit in range(3)]
+    rows = [(*u, 1, float(k), [float(k), 1.0 * u[1]]) for u in units for k in range(5)]
+    schema = pa.schema([("round", pa.int32()), ("layer", pa.int32()), ("unit", pa.int32()), ("n_workers", pa.int64()), ("bias", pa.float64()), ("weights", pa.list_(pa.float64()))])
+    table = pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+    taken = []
+
+    def batches():
+        for batch in table.to_batches(max_chunksize=7):
+            taken.append(len(batch))
+            yield batch
+
+    found = []
+    for batch in params._sum_units(batches()):
+        found += batch.to_pylist()
+        assert len(found) >= sum(taken) // 5 - 2
+    assert [tuple(r.values()) for r in found] == [(*u, 5, 10.0, [10.0, 5.0 * u[1]]) for u in units]
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.RandomState(1)
     net = [(rng.normal(size=(4, 3)), rng.normal(size=4)), (rng.normal(size=(2, 4)), rng.normal(size=2))]
@@ -140,11 +161,11 @@ def test_training_learns_separable_classes_and_resumes(spark, scratch, monkeypat
     accuracy = np.mean(np.argmax(p, axis=1) == np.array([i % 3 for i in range(600)]))
     assert accuracy > 0.95
 
-    # A fit that fails at its fourth round and is started again ends as the unbroken one.
+    # A fit that fails in its second epoch and is started again ends as the unbroken one.
     whole = training.sinks.commit
 
     def fail(df, path, *args, **kwargs):
-        if path.endswith("rounds/000003"):
+        if path.endswith("epochs/000001"):
             raise InterruptedError(path)
         return whole(df, path, *args, **kwargs)
 
@@ -152,13 +173,15 @@ def test_training_learns_separable_classes_and_resumes(spark, scratch, monkeypat
     with pytest.raises(InterruptedError):
         training.fit(ex, settings, f"{scratch}/broken")
     monkeypatch.setattr(training.sinks, "commit", whole)
-    assert not os.path.exists(f"{scratch}/broken/model") and os.listdir(f"{scratch}/broken/rounds")
+    assert not os.path.exists(f"{scratch}/broken/model") and os.listdir(f"{scratch}/broken/epochs")
     again = training.fit(ex, settings, f"{scratch}/broken")
     rows_of = lambda m: {(r.layer, r.unit): (r.bias, *r.weights) for r in m.collect()}
     want = rows_of(model)
     assert all(np.allclose(v, want[k], atol=1e-9) for k, v in rows_of(again).items())
     with pytest.raises(ValueError, match="other settings"):
         training.fit(ex, training.TrainSettings(layers=(6, 8, 3), workers=4, epochs=4), f"{scratch}/fit")
+    with pytest.raises(ValueError, match="another network"):
+        training.fit(ex, settings, f"{scratch}/fit", start_from=net)
 
 
 def test_examples_used_to_fit_are_bounded(spark, scratch):

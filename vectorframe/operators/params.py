@@ -19,27 +19,33 @@ KEY = ["round", "layer", "unit"]
 
 
 def _sum_units(batches):
-    """One row per key with the sums of n, bias and weights over the task's rows."""
-    sums: dict[tuple, list] = {}
-    schema = None
+    """One row per key with the sums of n, bias and weights.  Rows come in order of their
+    keys, so only the unit being added up is held."""
+    key, total, schema = None, None, None
+
+    def row():
+        return pa.RecordBatch.from_arrays([pa.array([c], f.type) for c, f in zip([*key, *total], schema)], schema=schema)
+
     for batch in batches:
         schema = batch.schema
-        *key, n, bias, weights = batch.columns
-        values, ends = weights.flatten().to_numpy(zero_copy_only=False), np.cumsum(weights.value_lengths().to_numpy(zero_copy_only=False))
-        rows = zip(zip(*[k.to_pylist() for k in key]), n.to_pylist(), bias.to_pylist(), np.split(values, ends[:-1]))
-        for unit, count, b, w in rows:
-            have = sums.get(unit)
-            if have is None:
-                sums[unit] = [count, b, w.copy()]
-            elif len(have[2]) != len(w):
+        *keys, n, bias, weights = batch.columns
+        values, widths = weights.flatten().to_numpy(zero_copy_only=False), weights.value_lengths().to_numpy(zero_copy_only=False)
+        keys = list(zip(*[k.to_pylist() for k in keys]))
+        n, bias, ends = n.to_numpy(), bias.to_numpy(zero_copy_only=False), np.cumsum(widths)
+        first = [i for i in range(len(keys)) if i == 0 or keys[i] != keys[i - 1]]
+        for i, j in zip(first, [*first[1:], len(keys)]):
+            if (widths[i:j] != widths[i]).any() or (keys[i] == key and len(total[2]) != widths[i]):
                 raise ValueError("unit copies differ in width")
-            else:
-                have[0] += count
-                have[1] += b
-                have[2] += w
-    if sums:
-        columns = [*zip(*sums), *zip(*sums.values())]
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            copies = values[ends[i] - widths[i] : ends[j - 1]].reshape(j - i, widths[i])
+            part = [int(n[i:j].sum()), float(bias[i:j].sum()), copies.sum(axis=0)]
+            if keys[i] == key:
+                total = [a + b for a, b in zip(total, part)]
+                continue
+            if key is not None:
+                yield row()
+            key, total = keys[i], part
+    if key is not None:
+        yield row()
 
 
 def average_parameters(params: DataFrame, key: list[str] = KEY) -> DataFrame:
@@ -48,8 +54,8 @@ def average_parameters(params: DataFrame, key: list[str] = KEY) -> DataFrame:
     # Copies sent twice are dropped first, combined map-side however many there are.
     unique = params.groupBy("worker_id", *key).agg(F.first("bias").alias("bias"), F.first("weights").alias("weights"))
     copies = unique.select(*key, F.lit(1).cast("bigint").alias("n_workers"), "bias", "weights")
-    partial = copies.mapInArrow(_sum_units, copies.schema)
-    sums = partial.repartition(*key).mapInArrow(_sum_units, copies.schema)
+    partial = copies.sortWithinPartitions(*key).mapInArrow(_sum_units, copies.schema)
+    sums = partial.repartition(*key).sortWithinPartitions(*key).mapInArrow(_sum_units, copies.schema)
     n = F.col("n_workers")
     return sums.select(*key, "n_workers", (F.col("bias") / n).alias("bias"), F.transform("weights", lambda w: w / n).alias("weights"))
 
