@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vectorframe.operators import rows
 from vectorframe.plans import lines as line_jobs
+from vectorframe.sources.key_index import KeyIndex
 from vectorframe.sources import lines as src
 
 SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
@@ -160,6 +161,25 @@ def test_second_drop_adds_only_new_lines(spark, scratch):
     first = df.filter("file_name LIKE '%a.csv'")
     assert line_jobs.run_ingest_lines(first, f"{scratch}/typed", "0").count() == 2
     assert line_jobs.run_ingest_lines(df, f"{scratch}/typed", "1").count() == 3
+    # Loaded again, in another session with other settings, and with nothing new.
+    assert line_jobs.run_ingest_lines(df, f"{scratch}/typed", "1").count() == 3
+    name = KeyIndex(spark, f"{scratch}/typed/_line_ids", "line_id", "line_id BIGINT").name
+    spark.sql(f"DROP TABLE {name}")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        assert line_jobs.run_ingest_lines(df, f"{scratch}/typed", "2").count() == 3
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_index_of_keys_is_matched_where_it_lies(spark, scratch):
+    index = KeyIndex(spark, f"{scratch}/keys", "id", "id BIGINT", buckets=4)
+    index.append(spark.range(100))
+    new = index.unseen(spark.range(90, 110))
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "SortMergeJoin" in plan, plan
+    assert sorted(r.id for r in new.collect()) == list(range(100, 110))
 
 
 def test_lines_survive_another_split_size_between_planning_and_reading(spark, scratch):

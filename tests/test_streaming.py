@@ -74,6 +74,21 @@ def test_running_maxima_and_use_rows(spark, tiny_dir, scratch):
     assert canonical(got2.collect()) == canonical(want2.collect())
 
 
+def test_answers_read_a_snapshot_and_newer_updates_only(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 3)
+    write = jobs._publish_updates(scratch, ["k"])
+    for batch in range(8):
+        rows = [(k, 100 * batch + k) for k in range(9) if k % 8 <= batch and (k + batch) % 2]
+        write(spark.createDataFrame(rows, "k int, v int").coalesce(1), batch)
+    want = {}
+    for batch in range(8):
+        want |= {k: 100 * batch + k for k in range(9) if k % 8 <= batch and (k + batch) % 2}
+    latest = jobs.latest_updates(spark, scratch, ["k"])
+    assert {r.k: r.v for r in latest.collect()} == want
+    read = {f.split(scratch)[1].rsplit("/", 1)[0] for f in latest.inputFiles()}
+    assert read == {"/snapshots/batch=000000005", "/updates/batch=000000006", "/updates/batch=000000007"}
+
+
 def test_score_log_latest_wins_across_batches(spark, tiny_dir, scratch):
     from vectorframe.plans import scores
 

@@ -18,6 +18,7 @@ from ..operators import features as feat
 from ..session import table, work_dir
 from ..sources import lines as src
 from ..sources import sinks
+from ..sources.key_index import KeyIndex
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,22 +74,29 @@ def target_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_ingest_lines(lines: DataFrame, table_path: str, drop_id: str) -> DataFrame:
     """Load one drop of landed lines into the typed table at ``table_path``.
 
-    Valid lines are appended, partitioned by split, unless a row with the
-    same line_id is already there, so loading a drop twice or a drop that
-    overlaps an earlier one adds nothing twice.  Invalid lines go to
-    ``quarantine/drop=<drop_id>`` with their reason."""
-    spark = lines.sparkSession
+    Valid lines are published as ``rows/drop=<drop_id>``, partitioned by split, unless an
+    earlier drop brought the same line_id, so a drop that overlaps another one adds nothing
+    twice, and one that was loaded before is left as it is.  Invalid lines go to
+    ``_quarantine/drop=<drop_id>`` with their reason.
+
+    The line_ids of earlier drops are kept in an index, which a new drop is matched with
+    without shuffling it.  A drop enters the index when the next one is loaded; a load
+    that stops half way is made up for then."""
+    spark, rows = lines.sparkSession, f"{table_path}/rows"
     typed = src.typed_lines(lines)
     bad = typed.filter(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason")
     sinks.commit(bad, f"{table_path}/_quarantine/drop={drop_id}")
     good = typed.filter(F.col("reason").isNull()).select("line_id", "file_name", "split", "features", "targets")
-    if sinks.path_exists(spark, f"{table_path}/rows"):
-        loaded = spark.read.parquet(f"{table_path}/rows").select("line_id")
-        good = good.join(loaded, "line_id", "left_anti")
-        good.write.mode("append").partitionBy("split").parquet(f"{table_path}/rows")
-    else:
-        sinks.commit(good, f"{table_path}/rows", partition_by=["split"])
-    return spark.read.parquet(f"{table_path}/rows").select("line_id", "file_name", "split", "features", "targets")
+    earlier = [d for d in sinks.list_dirs(spark, rows) if d != f"drop={drop_id}"]
+    if earlier:
+        index = KeyIndex(spark, f"{table_path}/_line_ids", "line_id", "line_id BIGINT")
+        for drop in sorted(set(earlier) - set(sinks.list_dirs(spark, f"{table_path}/_indexed"))):
+            index.append(spark.read.schema("line_id long").parquet(f"{rows}/{drop}").select("line_id"))
+            sinks.commit(spark.range(0), f"{table_path}/_indexed/{drop}")
+        good = index.unseen(good)
+    sinks.commit(good, f"{rows}/drop={drop_id}", partition_by=["split"])
+    schema = "line_id long, file_name string, features array<double>, targets array<double>, drop string, split string"
+    return spark.read.schema(schema).parquet(rows).select("line_id", "file_name", "split", "features", "targets")
 
 
 def ingest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ exactly-once in one of two ways:
   already published and writes nothing twice.
 
 The final answer of an aggregating job is read from its published updates:
-each update carries the batch id, and the latest update of a key wins.
+each update carries the batch id, and the latest update of a key wins.  Every
+``SNAPSHOT_EVERY`` batches the latest updates of all keys are written as a snapshot, so
+an answer reads one snapshot and the few updates that are newer.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from ..sources import lines as src
 from ..sources import sinks
 
 
+SNAPSHOT_EVERY = 16
+
+
 def table_stream(spark: SparkSession, folder: str, name: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream.  With ``name``, only the table
@@ -59,19 +64,35 @@ def _tag(batch_id: int) -> str:
     return f"batch={batch_id:09d}"
 
 
-def _publish_updates(out_dir: str):
+def _publish_updates(out_dir: str, key: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.commit(batch, f"{out_dir}/updates/{_tag(batch_id)}")
+        if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            latest = _latest(batch.sparkSession, out_dir, key, _tag(batch_id))
+            sinks.commit(latest, f"{out_dir}/snapshots/{_tag(batch_id)}")
 
     return write
 
 
+def _latest(spark: SparkSession, out_dir: str, key: list[str], upto: str | None = None) -> DataFrame:
+    """The latest update of every key with its ``batch``, from the last snapshot before
+    ``upto`` and what came after it."""
+    snapshots = [s for s in sinks.list_dirs(spark, f"{out_dir}/snapshots") if upto is None or s < upto]
+    since = snapshots[-1] if snapshots else ""
+    newer = [u for u in sinks.list_dirs(spark, f"{out_dir}/updates") if u > since and (upto is None or u <= upto)]
+    updates = spark.read.option("basePath", f"{out_dir}/updates").parquet(*[f"{out_dir}/updates/{u}" for u in newer]) if newer else None
+    if snapshots:
+        # A snapshot's own folder is read directly, so its rows keep their own batch.
+        held = spark.read.option("basePath", f"{out_dir}/snapshots/{since}").parquet(f"{out_dir}/snapshots/{since}").withColumnRenamed("since", "batch")
+        updates = held if updates is None else updates.unionByName(held)
+    cols = [c for c in updates.columns if c not in key and c != "batch"]
+    latest = updates.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_v"), F.max("batch").alias("since"))
+    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in cols], "since")
+
+
 def latest_updates(spark: SparkSession, out_dir: str, key: list[str]) -> DataFrame:
     """The latest published update of every key."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    cols = [c for c in updates.columns if c not in key and c != "batch"]
-    latest = updates.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_v"))
-    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in cols])
+    return _latest(spark, out_dir, key).drop("since")
 
 
 # Running column maxima ---------------------------------------------------------
@@ -83,7 +104,7 @@ def start_column_max_abs(readings: DataFrame, out_dir: str, until_done: bool = T
     valid = validity.valid_readings(readings)
     cells = valid.select("split", F.posexplode("features").alias("pos", "x"))
     agg = cells.groupBy("split", "pos").agg(F.max(F.abs("x")).alias("max_abs"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(_publish_updates(out_dir))
+    writer = agg.writeStream.outputMode("update").foreachBatch(_publish_updates(out_dir, ["split", "pos"]))
     return _run(writer, out_dir, until_done)
 
 
@@ -124,7 +145,7 @@ def start_confusion_counts(images: DataFrame, net, out_dir: str, until_done: boo
     valid = validity.valid_images(images).filter((F.col("split") == "test") & F.col("label").isNotNull())
     preds = neural.predict(valid, net, keep=["label"])
     counts = preds.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_publish_updates(out_dir))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_publish_updates(out_dir, ["label", "prediction"]))
     return _run(writer, out_dir, until_done)
 
 
@@ -143,7 +164,7 @@ def start_latest_scores(scores: DataFrame, out_dir: str, until_done: bool = True
         F.max_by(F.struct("scored_at", "score_id", "label", "probs"), order).alias("s")
     )
     flat = latest.select("image_id", "model_tag", "s.scored_at", "s.score_id", "s.label", "s.probs")
-    writer = flat.writeStream.outputMode("update").foreachBatch(_publish_updates(out_dir))
+    writer = flat.writeStream.outputMode("update").foreachBatch(_publish_updates(out_dir, ["image_id", "model_tag"]))
     return _run(writer, out_dir, until_done)
 
 
