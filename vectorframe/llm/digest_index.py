@@ -4,6 +4,7 @@ The index is a table with one row per distinct text seen so far, bucketed and
 sorted by digest.  New documents are first reduced to one row per digest (inside
 each task, then across tasks), matched with the index by a sort-merge anti-join
 that leaves the index where it is, and only digests not seen before are appended.
+The largest groups of copies are told apart by a broadcast, the others by a join.
 Texts themselves are never shuffled.
 """
 
@@ -12,11 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from ..session import sized, work_dir
+from ..sources.key_index import KeyIndex
 
 # Runs of these become one blank before texts are compared.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
+# Groups of copies that are joined by a broadcast at most, so that none fills a task.
+LARGE_GROUPS = 10_000
+
 
 def text_digest(text: str | Column) -> Column:
     """SHA-256 of a text with each run of white space replaced by one blank; null
@@ -28,16 +33,12 @@ def text_digest(text: str | Column) -> Column:
 class DigestIndex:
     """An index kept as table ``name`` with its files in ``path``.
 
-    A later session that names the same path goes on with the same index; the
-    number of buckets is fixed when the index is made."""
+    A later session that names the same path goes on with the same index.  The number of
+    buckets is fixed when the index is made, and stored with it."""
 
     def __init__(self, spark: SparkSession, name: str, path: str, buckets: int | None = None):
-        self.spark, self.name = spark, name
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} (digest STRING, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}'"
-        )
+        self.spark = spark
+        self.index = KeyIndex(spark, path, "digest", "digest STRING, keep_id BIGINT", name, buckets)
 
     def add(self, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
         """Add ``docs`` and decide which of them stay.
@@ -52,14 +53,13 @@ class DigestIndex:
         docs.select(F.col(id_col).cast("long").alias("id"), text_digest(text).alias("digest")).write.parquet(folder)
         digests = self.spark.read.parquet(folder)
         groups = digests.groupBy("digest").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("group_size"))
-        fresh = (
-            groups.repartition(self.buckets, "digest")
-            .join(self.spark.table(self.name).hint("merge"), "digest", "left_anti")
-            .select("digest", F.col("first_id").alias("keep_id"))
-        )
-        fresh.write.mode("append").format("parquet").bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.name)
-        held = groups.join(self.spark.table(self.name).hint("merge"), "digest")
-        return digests.join(held, "digest").select(
+        self.index.append(self.index.unseen(groups).select("digest", F.col("first_id").alias("keep_id")))
+        held = groups.join(self.index.table(), "digest")
+        # Fewer than LARGE_GROUPS groups can each hold a larger share of the rows than this.
+        large = F.col("group_size") > max(1, digests.count() // LARGE_GROUPS)
+        few = F.broadcast(sized(held.filter(large)))
+        judged = digests.join(few, "digest").unionByName(digests.join(few, "digest", "left_anti").join(held.filter(~large), "digest"))
+        return judged.select(
             F.col("id").alias(id_col),
             "keep_id",
             "group_size",

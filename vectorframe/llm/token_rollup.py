@@ -69,20 +69,23 @@ class TokenRollup:
 
     def totals(self) -> DataFrame:
         """(source, lang, tokenizer, documents, tokens) over all committed batches."""
-        parts, _ = self._parts()
+        return self._sum(self._parts()[0])
+
+    def _sum(self, parts: list[str]) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], "source string, lang string, tokenizer string, documents long, tokens long")
         sums = self.spark.read.parquet(*parts).groupBy(*GROUP)
         return sums.agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
 
     def fold(self) -> None:
-        """Add all batches so far into a new snapshot; the batches stay as they are."""
-        _, batches = self._parts()
+        """Add all batches so far into a new snapshot; the batches stay as they are.  A
+        batch that is committed meanwhile is not in it, and is added by later totals."""
+        parts, batches = self._parts()
         if not batches:
             return
         target = f"{self.path}/snapshots/{len(list_dirs(self.spark, f'{self.path}/snapshots')):08d}"
         held = F.array(*[F.lit(b) for b in batches])
-        commit(self.totals().coalesce(1).withColumn("held", held), target, if_exists="fail")
+        commit(self._sum(parts).coalesce(1).withColumn("held", held), target, if_exists="fail")
 
     def _parts(self) -> tuple[list[str], list[str]]:
         """Tables that together hold every batch once, and the names of all batches."""
