@@ -9,7 +9,7 @@ holds the rank of the pair that begins there, together with its position, so the
 root is the leftmost pair of the lowest rank.  A merge changes three leaves (the
 pair itself, the token that vanishes and the live neighbour before it), and each
 change climbs the tree in a logarithmic number of steps.  The trees of many pieces
-are kept side by side in one array and advance together.
+are kept side by side in one array and advance together; a long piece has one of its own.
 
 Each task remembers the pieces it has merged, up to ``MEMORY_PIECES``, since most
 words of a corpus come again.  What is forgotten is merged anew.
@@ -18,11 +18,15 @@ words of a corpus come again.  What is forgotten is merged anew.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator
+import functools
+import re
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +37,7 @@ from .kernels import ragged, slices, text_bytes
 # signs with at most one blank before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEMORY_PIECES = 250_000
+LONG = 4096  # bytes from which a piece is merged on its own
 NONE = np.iinfo(np.int64).max
 
 
@@ -67,6 +72,7 @@ class PieceMerger:
         self.ranks = ranks
         self.keys, self.joined = pair_table(ranks)
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.ranks_of_pairs: dict[int, int] | None = None  # made for the first long piece
 
     def pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair; NONE for pairs that don't join or lack a side (-1)."""
@@ -87,6 +93,10 @@ class PieceMerger:
             elif piece:
                 groups.setdefault(max(2, 1 << (len(piece) - 1).bit_length()), []).append(i)
         for width, members in groups.items():
+            if width > LONG:
+                for i in members:
+                    out[i] = self._merge_long(pieces[i], width)
+                continue
             step = max(1, (1 << 20) // width)
             for k in range(0, len(members), step):
                 part = members[k : k + step]
@@ -141,12 +151,87 @@ class PieceMerger:
         return np.split(token[live].astype(np.int32), np.cumsum(live.sum(axis=1))[:-1])
 
 
+    def _merge_long(self, piece: bytes, width: int) -> np.ndarray:
+        """Token ids of one long piece, merge by merge.  Plain numbers are faster here than
+        arrays of one row, and a climb ends where a node stays as it is."""
+        if self.ranks_of_pairs is None:
+            self.ranks_of_pairs = dict(zip(self.keys.tolist(), self.joined.tolist()))
+        get, none = self.ranks_of_pairs.get, int(NONE)
+        start = np.full(width + 1, -1, np.int64)
+        start[: len(piece)] = self.bytes[np.frombuffer(piece, np.uint8)]
+        rank = self.pair_rank(start[:-1], start[1:])
+        levels = [np.where(rank < NONE, rank * width + np.arange(width), NONE)]
+        while len(levels[-1]) > 1:
+            levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
+        tree = array("q", np.concatenate([[none], *levels[::-1]]).astype(np.int64).tobytes())
+        token = array("q", start.tobytes())
+        follows, precedes = array("q", range(1, width + 2)), array("q", range(-1, width))
+
+        def put(leaf: int, left: int, right: int) -> None:
+            rank = get(left << 32 | right) if right >= 0 else None
+            value = none if rank is None else rank * width + leaf
+            node = leaf + width
+            while node and tree[node] != value:
+                tree[node] = value
+                value = min(value, tree[node ^ 1]) if node > 1 else value
+                node >>= 1
+
+        while tree[1] < none:
+            joined, at = divmod(tree[1], width)
+            gone = follows[at]
+            after = follows[gone]
+            token[at], token[gone] = joined, -1
+            follows[at], precedes[after] = after, at
+            put(gone, -1, -1)
+            put(at, joined, token[after])
+            if precedes[at] >= 0:
+                put(precedes[at], token[precedes[at]], joined)
+        found = np.frombuffer(token, np.int64)
+        return found[found >= 0].astype(np.int32)
+
+
+@functools.cache
+def newer_characters() -> dict[str, str]:
+    """Letters and digits that the splitting library knows and the tokenizer's own engine,
+    which follows an older Unicode version, does not."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single = {bytes([b]): b for b in range(256)}
+    found = {}
+    for kind in (r"\p{L}", r"\p{N}"):
+        # Text that the pattern doesn't match is left out, and the rest comes back as bytes.
+        engine = tiktoken.Encoding("characters", pat_str=kind, mergeable_ranks=single, special_tokens={})
+        old = set(bytes(engine.encode_ordinary(every)).decode())
+        found[kind] = "".join(sorted(set(regex.findall(kind, every)) - old))
+    return found
+
+
+def _ranges(characters: str) -> str:
+    codes = np.array([ord(c) for c in characters])
+    first = np.flatnonzero(np.diff(codes, prepend=-2) != 1)
+    return "".join(f"\\U{a:08X}-\\U{b:08X}" for a, b in zip(codes[first], codes[[*(first[1:] - 1), -1]]))
+
+
+@functools.cache
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """Cuts a text into pieces.  Texts with newer characters go by a pattern that takes
+    these for signs, as the tokenizer does."""
+    newer = {kind: _ranges(found) for kind, found in newer_characters().items() if found}
+    plain = regex.compile(pattern).findall
+    if not newer:
+        return plain
+    older = pattern
+    for kind, found in newer.items():
+        older = older.replace(kind, f"[{kind}--[{found}]]")
+    older, holds = regex.compile(older, regex.V1).findall, re.compile(f"[{''.join(newer.values())}]").search
+    return lambda text: plain(text) if text.isascii() or not holds(text) else older(text)
+
+
 class TextEncoder:
     """Encodes texts and remembers the ids of pieces between them."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.merger = PieceMerger(ranks)
-        self.split = regex.compile(pattern).findall
+        self.split = splitter(pattern)
         self.forget()
 
     def forget(self) -> None:
