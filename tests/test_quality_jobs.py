@@ -82,3 +82,18 @@ def test_meter_column_drift_by_brute_force(spark, scratch):
         want = sum(((u[j] - t[j]) / most[j]) ** 2 for j in (0, 1, 8, 9, 10)) ** 0.5
         assert abs(out[m].distance - want) < 1e-9
         assert (out[m].n_train, out[m].n_use) == (len(by[(m, "train")]), len(by[(m, "use")]))
+
+
+def test_images_split_anew_keep_copies_together(spark, small_dir):
+    from vectorframe.plans import digits
+
+    found = digits.split_digit_images(spark, small_dir).collect()
+    split = {r.image_id: r.split for r in found}
+    images = digits._valid(spark, small_dir).select("image_id", "pixels").collect()
+    assert len(found) == len(images)
+    sets = {}
+    for r in images:
+        sets.setdefault(tuple(r.pixels), set()).add(split[r.image_id])
+    assert all(len(s) == 1 for s in sets.values())
+    share = sum(s == {"test"} for s in sets.values()) / len(sets)
+    assert abs(share - 1 / 7) <= 2 / len(sets) ** 0.5

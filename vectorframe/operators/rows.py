@@ -48,6 +48,21 @@ def line_index(lines: DataFrame, file_col: str = "file_name", pos_col: str = "li
     return dense_index(lines, [file_col, pos_col], out, ranges)
 
 
+def running_totals(df: DataFrame, group: str, order: str, columns: list[str]) -> DataFrame:
+    """``df`` with each of ``columns`` replaced by its total over the rows of the same
+    ``group`` up to this one in ``order``, which no two rows of a group share.  As with row
+    numbers, a large group spans several ranges, and only these are put in order."""
+    path = work_dir(df.sparkSession, "running_totals")
+    df.repartitionByRange(group, order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    tagged = df.sparkSession.read.parquet(path)
+    sums = tagged.groupBy(group, "_range").agg(*[F.sum(c).alias(f"_{c}") for c in columns])
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(group, "_range", *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in columns])
+    within = Window.partitionBy(group, "_range").orderBy(order)
+    joined = tagged.join(offsets, [group, "_range"])
+    return joined.withColumns({c: F.col(f"_{c}") + F.sum(c).over(within) for c in columns}).select(df.columns)
+
+
 def zip_rows(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Pair the i-th row of ``left`` (in ``left_key`` order) with the i-th row of
     ``right``; fails when the two hold different numbers of rows."""

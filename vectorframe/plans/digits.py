@@ -191,3 +191,15 @@ def digit_classifier_run(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = out_dir or work_dir(spark, "digit_classifier_run")
     model = fit_network(spark, tables_dir, out)
     return evaluate(spark, tables_dir, model, "test", f"{out}/evaluation")
+
+
+def split_digit_images(spark: SparkSession, tables_dir: str, seed: int = 12345, parts: int = 7) -> DataFrame:
+    """Valid images split anew, about one in ``parts`` for testing, written to a folder per
+    set.  Only an image's pixels and the seed decide, so copies stay together and images
+    that come later move none of the earlier ones."""
+    out = work_dir(spark, "split_digit_images")
+    test = F.pmod(F.xxhash64(F.lit(seed), "pixels"), F.lit(parts)) == 0
+    images = _valid(spark, tables_dir).withColumn("split", F.when(test, "test").otherwise("train"))
+    for split in ("train", "test"):
+        sinks.commit(images.filter(F.col("split") == split), f"{out}/{split}")
+    return spark.read.parquet(f"{out}/train", f"{out}/test").select("image_id", "split")

@@ -9,7 +9,7 @@ each time they occur.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.vectors import magnitude, vector_append, vector_text
@@ -407,3 +407,20 @@ def meter_column_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.zip_with("use_mean", "train_mean", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
     )
     return paired.select("meter_id", "n_train", "n_use", F.sqrt(diff).alias("distance"))
+
+
+def last_known_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every reading, the demand its meter was last known to have when the day began,
+    and how many days old that was.
+
+    A demand is known from the day after both its own day and its arrival.  Each meter has
+    one row a day in the running maximum, however many readings it holds."""
+    days = table(spark, tables_dir, "load_days").select("day_id", "meter_id", "day", "loaded_at", F.get("targets", F.lit(0)).alias("demand"))
+    usable = days.filter(F.col("demand").isNotNull() & ~F.isnan("demand") & (F.abs("demand") != float("inf")))
+    known = usable.select("meter_id", F.date_add(F.greatest("day", F.to_date("loaded_at")), 1).alias("at"), F.struct("day", "loaded_at", "day_id", "demand").alias("last"))
+    asked = days.select("meter_id", F.col("day").alias("at")).distinct()
+    steps = known.unionByName(asked, allowMissingColumns=True).groupBy("meter_id", "at").agg(F.max("last").alias("last"))
+    upto = Window.partitionBy("meter_id").orderBy("at")
+    state = steps.select("meter_id", F.col("at").alias("day"), F.max("last").over(upto).alias("last"))
+    return days.select("day_id", "meter_id", "day").join(state, ["meter_id", "day"]).select(
+        "day_id", F.col("last.demand").alias("known_demand"), F.datediff("day", "last.day").alias("age_days"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import metrics
+from ..operators import metrics, rows
 from ..session import table
 
 
@@ -54,3 +54,27 @@ def compare_models_on_shared_images(spark: SparkSession, tables_dir: str) -> Dat
     ]
     by_label = images.groupBy("label").agg(*counts)
     return by_label.unionByName(images.agg(*counts).withColumn("label", F.lit(None).cast("int")))
+
+
+def confidence_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every confidence that a model has shown, how many images it would read on its
+    own if it needed that much, and how many of them wrongly."""
+    usable = usable_latest(table(spark, tables_dir, "digit_scores"))
+    wrong = F.count_if(F.col("prediction") != F.col("label"))
+    steps = usable.groupBy("model_tag", (-F.array_max("probs")).alias("below")).agg(F.count(F.lit(1)).alias("n"), wrong.alias("n_wrong"))
+    totals = rows.running_totals(steps, "model_tag", "below", ["n", "n_wrong"])
+    return totals.select("model_tag", (-F.col("below")).alias("cutoff"), "n", "n_wrong")
+
+
+def review_digit_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images without a label, or with one that both models contradict, and the class that
+    both suggest."""
+    scores = table(spark, tables_dir, "digit_scores").filter(F.col("model_tag").isin("baseline", "candidate"))
+    # The label logged with a score doesn't matter here.
+    usable = metrics.usable_scores(metrics.latest_scores(scores).withColumn("label", F.lit(0)))
+    agreed = usable.groupBy("image_id").agg(
+        F.count(F.lit(1)).alias("models"), F.min("prediction").alias("suggested"), F.max("prediction").alias("other"),
+        F.min(F.array_max("probs")).alias("certainty"),
+    ).filter("models = 2 AND suggested = other")
+    images = table(spark, tables_dir, "digit_images").select("image_id", "split", "label")
+    return images.join(agreed, "image_id").filter("label IS NULL OR label <> suggested").select("image_id", "split", "label", "suggested", "certainty")
