@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import metrics, neural, stats, training, validity
+from ..operators import metrics, neural, stats, training, tuning, validity
 from ..operators import features as feat
 from ..session import table, work_dir
 from ..sources import sinks
@@ -184,6 +184,15 @@ def continue_digit_mlp(spark: SparkSession, tables_dir: str, out_dir: str | None
     return training.fit(_examples(spark, tables_dir), DIGIT_TRAINING, out, start_from=net)
 
 
+def tune_digit_mlp(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                   batch_sizes: tuple[int, ...] = (16, 32, 64)) -> DataFrame:
+    """Accuracy and log loss on held-back training images for each batch size and epoch;
+    the network with the lowest loss is saved.  A stopped run goes on when it is started
+    again with its ``out_dir``."""
+    out = out_dir or work_dir(spark, "tune_digit_mlp")
+    return tuning.tune_batch_size(_examples(spark, tables_dir), DIGIT_TRAINING, batch_sizes, out)
+
+
 def digit_classifier_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on the train split, then report on the held-out test split; the
     model, the predictions and the confusion counts are written.  A stopped run
