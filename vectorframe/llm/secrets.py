@@ -19,6 +19,8 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,8 @@ PARTS = [_part("A-Za-z0-9_-", "+/"), _part("A-Za-z0-9", "_-")]
 GROUPS = r"(?<![A-Za-z0-9])[0-9A-Fa-f]{4,12}(?:[_-][0-9A-Fa-f]{4,12}){2,7}(?![A-Za-z0-9])"
 KINDS = ["assign", "access", "hex", "random"]
 LENGTHS = [20, 28, 40, 64, 128]  # where the classes of length begin
+BLOCK = 128  # matches whose running total is taken in one go
+LAST = 2**31 - 1  # beyond the end of any text
 BINS = 400  # of the logarithm of a p-value, 20 to a power of ten
 
 # What a string must hold to fit an alphabet, and the alphabet in order.
@@ -53,27 +57,56 @@ ENCODINGS = [
 ]
 
 
+def running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """The running total of an array of ints from 0, ``add`` being a sum or a maximum.
+
+    Appending copies an array, so totals are taken within blocks, and of the blocks
+    before: a text with very many matches stays affordable."""
+    zero, none = F.lit(0), F.array().cast("array<int>")
+
+    def within(block: Column, start: Column) -> Column:
+        step = lambda out, x: F.array_append(out, add(F.coalesce(F.get(out, F.size(out) - 1), start), x))
+        return F.aggregate(block, none, step)
+
+    def totals(values: Column) -> Column:
+        places = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int"))
+        blocks = F.transform(places, lambda i: F.slice(values, i * BLOCK + 1, F.lit(BLOCK)))
+        ends = within(F.transform(blocks, lambda block: F.aggregate(block, zero, add)), zero)
+        return _let(ends, lambda ends: F.flatten(F.transform(blocks, lambda block, i: within(block, F.coalesce(F.get(ends, i - 1), zero)))))
+
+    return _let(values, lambda values: F.when(F.size(values) > BLOCK, totals(values)).otherwise(within(values, zero)))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sum(a: Column, b: Column) -> Column:
+    return a + b
+
+
+def _most(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches as (start, end, match) in characters,
     placed by the lengths of the matches and of the text between them."""
-    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    pairs = F.arrays_zip(found.alias("m"), F.slice(between, 1, F.size(found)).alias("b"))
-    empty = F.lit(None).cast("array<struct<start:int,end:int,match:string>>")
-    start = F.struct(F.lit(0).alias("at"), F.coalesce(empty, F.array().cast("array<struct<start:int,end:int,match:string>>")).alias("out"))
 
-    def step(so_far: Column, pair: Column) -> Column:
-        begin = so_far["at"] + F.length(pair["b"])
-        end = begin + F.length(pair["m"])
-        one = F.struct(begin.alias("start"), end.alias("end"), pair["m"].alias("match"))
-        return F.struct(end.alias("at"), F.array_append(so_far["out"], one).alias("out"))
+    def place(found: Column) -> Column:
+        between = F.transform(F.split(text, pattern, -1), lambda b: F.length(b))
+        steps = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, b: b + F.length(m))
+        return F.zip_with(found, running(steps, _sum), lambda m, end: F.struct(
+            (end - F.length(m)).alias("start"), end.alias("end"), m.alias("match")))
 
-    return F.aggregate(pairs, start, step)["out"]
+    none = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, place(found)).otherwise(none))
 
 
 def upper_tail(z: Column) -> Column:
     """About the chance that a standard normal number exceeds z."""
-    z = F.greatest(F.lit(-8.0), F.least(z, F.lit(12.0)))
-    return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
+    return _let(F.greatest(F.lit(-8.0), F.least(z, F.lit(12.0))), lambda z: 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z)))
 
 
 def randomness(string: Column) -> Column:
@@ -82,11 +115,12 @@ def randomness(string: Column) -> Column:
     alphabet = F.coalesce(*[F.when(F.regexp_like(string, F.lit(p)), F.lit(a)) for p, a in ENCODINGS])
     plain = F.translate(string, "-_", "+/")
 
-    def tests(alphabet: Column, plain: Column) -> Column:
-        size, n = F.length(alphabet).cast("double"), F.length(plain).cast("double")
-        codes = F.transform(F.split(plain, ""), lambda c: F.instr(alphabet, c).cast("double"))
+    def tests(alphabet: Column) -> Column:
+        codes = _let(plain, lambda plain: F.transform(F.split(plain, ""), lambda c: F.instr(alphabet, c).cast("double")))
+        sized = F.struct(codes.alias("codes"), F.length(alphabet).cast("double").alias("size"), F.length(string).cast("double").alias("n"))
 
-        def judge(codes: Column) -> Column:
+        def judge(sized: Column) -> Column:
+            codes, size, n = sized["codes"], sized["size"], sized["n"]
             squares = F.aggregate(F.array_distinct(codes), F.lit(0.0), lambda s, c: s + F.pow(F.size(F.filter(codes, lambda x: x == c)), F.lit(2)))
             free = size - 1
             spread = 2 / (9 * free)
@@ -104,19 +138,39 @@ def randomness(string: Column) -> Column:
             least = F.least(upper_tail(uniform), 2 * upper_tail(F.greatest(changes, lopsided)), 2 * upper_tail(follows))
             return F.least(F.lit(1.0), 3 * least)
 
-        return F.transform(F.array(codes), judge)[0]
+        return _let(sized, judge)
 
-    return F.when(alphabet.isNotNull(), tests(alphabet, plain))
+    return _let(alphabet, lambda alphabet: F.when(alphabet.isNotNull(), tests(alphabet)))
 
 
 def _outermost(spans: Column) -> Column:
     """Spans that lie in no other one, of spans that are nested or apart."""
     ordered = F.array_sort(F.transform(spans, lambda m: F.struct(m["start"].alias("start"), (-m["end"]).alias("back"), m["end"].alias("end"))))
 
-    def step(out: Column, m: Column) -> Column:
-        return F.when(F.get(out, F.size(out) - 1)["end"] >= m["end"], out).otherwise(F.array_append(out, m))
+    def outer(ordered: Column) -> Column:
+        reached = running(F.transform(ordered, lambda m: m["end"]), _most)
+        return _let(reached, lambda reached: F.filter(ordered, lambda m, i: (i == 0) | (F.get(reached, i - 1) < m["end"])))
+
+    return _let(ordered, outer)
+
 
-    return F.aggregate(ordered, F.slice(ordered, 1, 0), step)
+def _apart(spans: Column, known: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``known``, both as (start, end)."""
+
+    def tagged(spans: Column, is_known: bool) -> Column:
+        return F.transform(spans, lambda m: F.struct(m["start"].alias("start"), F.lit(not is_known).alias("asked"), m["end"].alias("end")))
+
+    def free(both: Column) -> Column:
+        # In order of start, known ones first: how far those before reach, and where the next one begins.
+        reached = running(F.transform(both, lambda m: F.when(m["asked"], 0).otherwise(m["end"])), _most)
+        back = running(F.transform(F.reverse(both), lambda m: F.when(m["asked"], 0).otherwise(LAST - m["start"])), _most)
+        rows = F.arrays_zip(both.alias("m"), reached.alias("reached"), F.reverse(back).alias("next"))
+        kept = F.filter(rows, lambda r: r["m"]["asked"] & (r["reached"] <= r["m"]["start"]) & (LAST - r["next"] >= r["m"]["end"]))
+        return F.transform(kept, lambda r: F.struct(r["m"]["start"].alias("start"), r["m"]["end"].alias("end")))
+
+    alone = F.transform(spans, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))
+    both = F.array_sort(F.concat(tagged(spans, False), tagged(known, True)))
+    return F.when((F.size(spans) == 0) | (F.size(known) == 0), alone).otherwise(_let(both, free))
 
 
 def _class(length: Column) -> Column:
@@ -175,13 +229,9 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text: str = "text", rate: floa
     spans = docs.sparkSession.read.parquet(folder)
 
     levels = F.array(*[F.lit(x) for x in _levels(spans, rate)])
-    known = F.concat("assign", "access", "hex")
-
-    def is_random(m: Column) -> Column:
-        covered = F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
-        return (m["p"] > F.element_at(levels, _class(m["end"] - m["start"]) + 1)) & ~covered
-
-    columns = [F.col("assign"), F.col("access"), F.col("hex"), _outermost(F.filter("random", is_random))]
+    is_random = F.filter("random", lambda m: m["p"] > F.element_at(levels, _class(m["end"] - m["start"]) + 1))
+    apart = _let(is_random, lambda random: _apart(random, F.concat("assign", "access", "hex")))
+    columns = [F.col("assign"), F.col("access"), F.col("hex"), _let(apart, _outermost)]
 
     def tagged(spans: Column, order: int) -> Column:
         return F.transform(spans, lambda m: F.struct(m["start"].alias("start"), F.lit(order).alias("order"), m["end"].alias("end")))
