@@ -115,3 +115,34 @@ def test_quality_rules_tell_held_out_texts_apart(spark):
     assert all(0 <= r.score <= 1 for r in got.values()) and len(got) == len(rows)
     one_class = quality.fit(docs, marks.filter("quality = 1"))
     assert quality.score(docs, one_class).filter("score < 0.3").count() == 0
+
+
+def test_the_mix_equals_a_plain_queue_and_keeps_its_weights_throughout(spark):
+    rng = random.Random(5)
+    rows = [(i, "w " * rng.randint(1, 40), "abc"[min(i % 5, 2)]) for i in range(1500)] + [(None, "x y", "a"), (5000, None, "b"), (5001, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix(docs, share=0.9)
+    got = mixed.collect()
+    assert len(got) == len(rows)
+    queue = sorted((c * r.source_size / r.target + r.finish, r.doc_id or -1, r.size, r.target) for r in got if r.size for c in range(2))
+    budget, spent, cut = sum({r.source_size: r.target for r in got}.values()), 0, None
+    for finish, _, size, _ in queue:
+        spent += size
+        cut = finish
+        if spent >= int(budget):
+            break
+    for r in got:
+        if r.size:
+            ends = [c * r.source_size / r.target + r.finish - r.size / 2 / r.target for c in range(2)]
+            assert r.copies == sum(end <= cut for end in ends)
+
+    served = [r for r in mixing.in_order(docs, mixed).collect() if r.text and r.text.strip()]
+    assert Counter(r.doc_id for r in served) == {r.doc_id: r.copies for r in got if r.size and r.copies}
+    share = {r.source_size: r.target / budget for r in got if r.size}
+    names = {s: next(r.source_size for r in got if r.doc_id == i) for i, _, s in rows[:5]}
+    for part in (0.2, 0.5, 1):
+        words = Counter()
+        for r in served[: int(len(served) * part)]:
+            words[r.source] += len(r.text.split())
+        for source, n in words.items():
+            assert abs(n / words.total() - share[names[source]]) < 0.03

@@ -8,7 +8,9 @@ until the total budget is spent, which leaves each of them near its target at
 every point of the mix.
 
 Running totals never need a whole source in one task: hash ranges are summed
-first, and only within one range are documents put in order.
+first, and only within one range are documents put in order.  In the same way all
+copies are range-sorted by finish time, and only the range in which the budget runs
+out is added up row by row.
 """
 
 from __future__ import annotations
@@ -19,9 +21,6 @@ from pyspark.sql import functions as F
 from ..session import work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Hash ranges per source, and ranges of virtual time, whose sums are added up first.
-RANGES = 4096
-TIMES = 65536
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, limit: float) -> DataFrame:
@@ -84,7 +83,7 @@ def mix(
     queue.select("id", "size", "source_size", "target", "sent").write.parquet(f"{folder}/queue")
     queue = spark.read.parquet(f"{folder}/queue")
 
-    cut = _cut(queue, limit)
+    cut = _cut(queue, limit, f"{folder}/served")
     # Copy c (from 0) is taken when c * source_size + sent - size / 2 <= cut * target.
     before = F.lit(cut) * F.col("target") - F.col("sent") + F.col("size") / 2
     copies = F.coalesce(F.floor(F.try_divide(before, F.col("source_size"))) + 1, F.lit(0))
@@ -103,25 +102,41 @@ def _join_source(left: DataFrame, right: DataFrame, also: list[str]) -> DataFram
     return left.join(right, same).drop("r_source", *[f"r_{c}" for c in also])
 
 
-def _cut(queue: DataFrame, limit: int) -> float:
-    """The virtual time at which all sources together have sent the sum of their
-    targets: sums per range of time first, then one range in order."""
-    sent = (
-        queue.filter("size > 0 AND target > 0")
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(limit - 1))).alias("copy"))
-        .select("id", "size", ((F.col("copy") * F.col("source_size") + F.col("sent")) / F.col("target")).alias("finish"))
-        .filter("finish < 2")
-        .withColumn("time", F.floor(F.col("finish") * TIMES / 2))
-    )
+def _cut(queue: DataFrame, limit: int, folder: str) -> float:
+    """The virtual time at which all sources together have sent the sum of their targets."""
+    spark = queue.sparkSession
     budget = queue.groupBy("source_size", "target").agg(F.sum("size").alias("n")).agg(
         F.sum(F.try_divide(F.col("n") * F.col("target"), F.col("source_size")))).first()[0]
     if not budget:
         return 0.0
-    times = sent.groupBy("time").agg(F.sum("size").alias("n"))
-    run = F.sum("n").over(Window.orderBy("time"))
-    last = times.withColumn("run", run).filter(F.col("run") >= int(budget)).orderBy("time").first()
+    copies = queue.filter("size > 0 AND target > 0").select("*", F.explode(F.sequence(F.lit(0), F.lit(limit - 1))).alias("copy"))
+    served = copies.select("id", "size", ((F.col("copy") * F.col("source_size") + F.col("sent")) / F.col("target")).alias("finish"))
+    served.repartitionByRange("finish", "id").select("*", F.spark_partition_id().alias("range")).write.parquet(folder)
+    served = spark.read.parquet(folder)
+
+    # One row per range, so the window over them is small.
+    ranges = served.groupBy("range").agg(F.sum("size").alias("n"))
+    ranges = ranges.withColumn("run", F.sum("n").over(Window.orderBy("range")))
+    last = ranges.filter(F.col("run") >= int(budget)).orderBy("range").first()
     if last is None:
         return 1.0
     run = F.sum("size").over(Window.orderBy("finish", "id").rowsBetween(Window.unboundedPreceding, 0)) + (last["run"] - last["n"])
-    edge = sent.filter(F.col("time") == last["time"]).withColumn("run", run)
+    edge = served.filter(F.col("range") == last["range"]).withColumn("run", run)
     return edge.filter(F.col("run") >= int(budget)).agg(F.min("finish")).first()[0]
+
+
+def in_order(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` as often as ``mixed``, the result of :func:`mix`, takes them,
+    range-sorted by the finish time of each copy, so that every stretch of the output
+    holds the sources near their weights.
+
+    Rows that share an id, those without one included, are taken equally often."""
+    again = F.try_divide("source_size", "target")  # how much later the next copy ends
+    taken = mixed.filter("copies > 0").groupBy(F.col(id_col).alias("id")).agg(
+        F.max(F.struct("copies", (-F.col("finish")).alias("back"), again.alias("again"))).alias("best"))
+    places = taken.select("id", F.posexplode(F.sequence(F.lit(1), "best.copies")).alias("copy", "_"), "best")
+    places = places.select("id", (F.col("copy") * F.col("best.again") - F.col("best.back")).alias("finish"))
+    # The documents travel in one column, so that their names can't clash.
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))
+    served = whole.join(places, F.col(f"doc.{id_col}").eqNullSafe(F.col("id"))).orderBy("finish", "id")
+    return served.select("doc.*")
