@@ -55,10 +55,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the weighted mix of sources takes them."""
-    taken = mixing.mix(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    places = taken.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")))
-    return docs.join(places, "doc_id").select(*[docs[c] for c in docs.columns])
+    """Documents as often as the weighted mix of sources takes them, in its order.  Rows
+    without an id take part; null and empty texts hold no words and come along once if
+    their place lies before the end of the mix."""
+    return mixing.in_order(docs, sized(mixing.mix(docs)))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
