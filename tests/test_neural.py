@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -193,3 +194,17 @@ def test_examples_used_to_fit_are_bounded(spark, scratch):
 def test_summary_has_one_row_when_nothing_is_scored(spark):
     empty = spark.createDataFrame([], "label int, prediction int, n bigint")
     assert [tuple(r) for r in metrics.summary_metrics(empty).collect()] == [(0, None, None, None, None)]
+
+
+def test_wide_rows_are_scored_a_few_at_a_time():
+    """However many images a batch holds, only some of them are in the network at once."""
+    rng = np.random.RandomState(4)
+    net = [(rng.normal(size=(3, 784)), rng.normal(size=3))]
+    x = rng.randint(0, 256, size=(3000, 784)).astype(np.int32)
+    pixels = pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, 784, dtype=np.int32)), pa.array(x.ravel()))
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(3000)), pixels], ["image_id", "pixels"])
+    parts = list(neural._score_kernel(SimpleNamespace(value=net), ["image_id"], "pixels", 255.0)([batch]))
+    assert max(p.num_rows for p in parts) < 1000
+    found = pa.Table.from_batches(parts)
+    assert found["image_id"].to_pylist() == list(range(3000))
+    assert np.allclose(found["probs"].to_pylist(), neural.forward(net, x / 255.0)[1])

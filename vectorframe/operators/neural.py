@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.batches import in_blocks
+
 LEAK = 0.01
 PIXEL_SCALE = 255.0
 
@@ -69,38 +71,40 @@ def _matrix(batch: pa.RecordBatch, name: str, width: int) -> np.ndarray:
     return col.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width)
 
 
+def _score_kernel(shared, columns: list[str], inputs: str, scale: float):
+    """Arrow batch function: ``columns``, probabilities and the most likely class."""
+
+    def score(batches):
+        params = shared.value
+        width, n_out = params[0][0].shape[1], len(params[-1][0])
+        for batch in in_blocks(batches, width):
+            _, p = forward(params, _matrix(batch, inputs, width) / scale)
+            pred = np.argmax(p, axis=1).astype(np.int32)
+            probs = pa.ListArray.from_arrays(
+                pa.array(np.arange(0, p.size + 1, n_out, dtype=np.int32)), pa.array(p.ravel())
+            )
+            cols = [batch.column(c) for c in columns] + [probs, pa.array(pred)]
+            yield pa.RecordBatch.from_arrays(cols, names=[*columns, "probs", "prediction"])
+
+    return score
+
+
 def predict(rows: DataFrame, layers_or_net, id_col: str = "image_id", inputs: str = "pixels",
             scale: float = PIXEL_SCALE, keep: list[str] = []) -> DataFrame:
     """``(id, *keep, probs, prediction)`` for rows whose ``inputs`` all have the
     network's input width.  ``inputs / scale`` is fed to the network."""
     spark = rows.sparkSession
     net = network_from_table(layers_or_net) if isinstance(layers_or_net, DataFrame) else layers_or_net
-    width = net[0][0].shape[1]
-    n_out = net[-1][0].shape[0]
     shared = spark.sparkContext.broadcast(net)
     keep_fields = [rows.schema[c] for c in keep]
     id_field = rows.schema[id_col]
 
-    def score(batches):
-        params = shared.value
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = _matrix(batch, inputs, width) / scale
-            _, p = forward(params, x)
-            pred = np.argmax(p, axis=1).astype(np.int32)
-            probs = pa.ListArray.from_arrays(
-                pa.array(np.arange(0, p.size + 1, n_out, dtype=np.int32)), pa.array(p.ravel())
-            )
-            cols = [batch.column(id_col)] + [batch.column(c) for c in keep] + [probs, pa.array(pred)]
-            yield pa.RecordBatch.from_arrays(cols, names=[id_col, *keep, "probs", "prediction"])
-
     from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
     schema = StructType(
         [id_field, *keep_fields, StructField("probs", ArrayType(DoubleType(), False)), StructField("prediction", IntegerType())]
     )
-    return rows.select(id_col, *keep, inputs).mapInArrow(score, schema)
+    return rows.select(id_col, *keep, inputs).mapInArrow(_score_kernel(shared, [id_col, *keep], inputs, scale), schema)
 
 
 def pixel_examples(valid_images: DataFrame, n_classes: int = 10) -> DataFrame:
