@@ -208,3 +208,18 @@ def test_wide_rows_are_scored_a_few_at_a_time():
     found = pa.Table.from_batches(parts)
     assert found["image_id"].to_pylist() == list(range(3000))
     assert np.allclose(found["probs"].to_pylist(), neural.forward(net, x / 255.0)[1])
+
+
+def test_fitting_fetches_no_network(spark, scratch, monkeypatch):
+    """The rounds hand their network on without the driver, also when an epoch takes several jobs."""
+    rng = np.random.RandomState(5)
+    rows = [(i, rng.normal(size=3).tolist(), [float(i % 2 == c) for c in range(2)]) for i in range(100)]
+    ex = spark.createDataFrame(rows, "image_id long, x array<double>, y array<double>")
+    settings = training.TrainSettings(layers=(3, 4, 2), workers=2, epochs=2, batch_size=4, averaging_frequency=3)
+    monkeypatch.setattr(training, "_state_from_frame", lambda *_: pytest.fail("a network was fetched"))
+    whole = sorted(map(tuple, training.fit(ex, settings, f"{scratch}/whole").collect()))
+    monkeypatch.setattr(training, "ROUNDS_PER_JOB", 2)
+    cut = sorted(map(tuple, training.fit(ex, settings, f"{scratch}/cut").collect()))
+    assert len(whole) == 6
+    for a, b in zip(whole, cut):
+        assert a[:2] == b[:2] and np.allclose([a[2], *a[3]], [b[2], *b[3]], atol=1e-12)
