@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +127,16 @@ def test_narrow_and_wide_forms_agree(spark):
     finally:
         feat.WIDE = saved
     assert narrow == wide
+
+
+def test_wide_rows_are_prepared_a_few_at_a_time():
+    """However many images a batch holds, only some of them are worked on at once."""
+    x = np.random.RandomState(7).randint(0, 256, size=(2000, 784)).astype(float)
+    vectors = pa.ListArray.from_arrays(pa.array(np.arange(2001, dtype=np.int32) * 784), pa.array(x.ravel()))
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(2000)), vectors, pa.array(["train", "use"] * 1000)], ["image_id", "features", "split"])
+    model = feat.PreparedModel({"train": [255.0] * 784, "use": [250.0] * 784}, [[0.1] * 784, [0.5] * 784], 30.0)
+    parts = list(feat._kernel(model, True)([batch]))
+    assert max(p.num_rows for p in parts) < 1000
+    found = pa.Table.from_batches(parts)
+    assert found["image_id"].to_pylist() == list(range(2000))
+    assert np.allclose(np.square(found["features"].to_pylist()).sum(axis=1), 1.0)

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.batches import in_blocks
 from ..functions.vectors import (
     divide_by_scalar,
     divide_or_zero,
@@ -167,7 +168,7 @@ def _kernel(model: PreparedModel, finish: bool):
     centres = np.array(model.centres)
 
     def run(batches):
-        for batch in batches:
+        for batch in in_blocks(batches, width):
             *kept, features, split = batch.columns
             x = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
             s = np.zeros((width + 1, len(x)))
@@ -218,10 +219,12 @@ def _max_length(rows: DataFrame, maxima: dict[str, list[float]], centres: list[l
 
 
 def prepare_features(readings: DataFrame, id_col: str = "day_id", width: int = READING_WIDTH, k: int = 2,
-                     fit_on: str = "each", max_rounds: int = 20, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Labelled unit-length feature vectors (width + 2) for the valid rows of both sets."""
+                     fit_on: str = "each", max_rounds: int = 20, keep: tuple[str, ...] = (),
+                     model: PreparedModel | None = None) -> DataFrame:
+    """Labelled unit-length feature vectors (width + 2) for the valid rows of both sets.
+    ``model`` has the statistics if they are fitted already."""
     valid = valid_readings(readings, width)
-    model = fit_preparation(valid, id_col, width, k, fit_on, max_rounds)
+    model = model or fit_preparation(valid, id_col, width, k, fit_on, max_rounds)
     return apply_preparation(valid, model, id_col, keep)
 
 
