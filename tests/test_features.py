@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vectorframe.operators import cluster, validity
 from vectorframe.operators import features as feat
+from vectorframe.plans import readings
 
 SCHEMA = "day_id bigint, split string, features array<double>, targets array<double>"
 
@@ -140,3 +142,16 @@ def test_wide_rows_are_prepared_a_few_at_a_time():
     found = pa.Table.from_batches(parts)
     assert found["image_id"].to_pylist() == list(range(2000))
     assert np.allclose(np.square(found["features"].to_pylist()).sum(axis=1), 1.0)
+
+
+def test_first_deliveries_are_fitted_once(spark, tmp_path, monkeypatch):
+    day = datetime(2015, 1, 1)
+    rows = [(i, "use" if i % 3 == 0 else "train", i // 2, day.date(), [float(i // 2 + j) for j in range(11)], [0.5], day) for i in range(12)]
+    schema = "day_id long, split string, meter_id long, day date, features array<double>, targets array<double>, loaded_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/load_days.parquet")
+    fits, fit = [], feat.fit_preparation
+    monkeypatch.setattr(feat, "fit_preparation", lambda *a, **k: fits.append(1) or fit(*a, **k))
+    got = readings.prepare_features_first_delivery(spark, str(tmp_path)).orderBy("day_id").collect()
+    assert len(fits) == 2  # over all deliveries, and over the first ones
+    want = feat.prepare_features(spark.createDataFrame(rows[::2], schema)).orderBy("day_id").collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]

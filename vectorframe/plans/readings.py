@@ -164,16 +164,17 @@ def labeled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_prepare_features(readings: DataFrame, out_dir: str, fit_on: str = "each",
-                         id_col: str = "day_id") -> DataFrame:
+                         id_col: str = "day_id", model: feat.PreparedModel | None = None) -> DataFrame:
     """Prepare features and publish them under ``out_dir``: the train and use
     rows as the two folders ``prepared/split=train`` and ``prepared/split=use``,
     and the invalid rows with their reason as ``quarantine``, each atomically.  Rerunning into the same ``out_dir`` keeps
     what an earlier run already published and writes the rest, so a stopped
-    run never leaves partial or doubled output.  Returns the published rows."""
+    run never leaves partial or doubled output.  ``model`` has the statistics if they
+    are fitted already.  Returns the published rows."""
     spark = readings.sparkSession
     quarantine = validity.reading_problems(readings, id_col)
     sinks.commit(quarantine, f"{out_dir}/quarantine")
-    prepared = feat.prepare_features(readings, id_col=id_col, fit_on=fit_on)
+    prepared = feat.prepare_features(readings, id_col=id_col, fit_on=fit_on, model=model)
     # One pass writes both outputs: prepared/split=train and prepared/split=use.
     sinks.commit(prepared, f"{out_dir}/prepared", partition_by=["split"])
     return spark.read.parquet(f"{out_dir}/prepared").select(id_col, "split", "label", "features")
@@ -212,7 +213,8 @@ def prepare_features_first_delivery(spark: SparkSession, tables_dir: str) -> Dat
         shift += [(counted, f"maxima of {split}", m) for split, m in sorted(model.maxima.items())]
         shift += [(counted, f"centre {i}", [float(x) for x in c]) for i, c in enumerate(model.centres)]
     sinks.commit(spark.createDataFrame(shift, "deliveries string, statistic string, numbers array<double>"), f"{out}/shift")
-    return run_prepare_features(once, f"{out}/prepared")
+    # The statistics fitted last are those of the first deliveries.
+    return run_prepare_features(once, f"{out}/prepared", model=model)
 
 
 def forecast_day_demand(spark: SparkSession, tables_dir: str, penalty: float = 0.0001) -> DataFrame:
