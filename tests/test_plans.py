@@ -69,3 +69,10 @@ def test_parallel_start_finds_separated_clusters(spark):
 def test_only_reported_images_are_scored(spark, small_dir):
     text = plan_text(digits.confusion_matrix(spark, small_dir))
     assert "EqualTo(split,test)" in text and "IsNotNull(label)" in text
+
+
+def test_points_are_dealt_evenly_whatever_their_files(spark):
+    pts = spark.range(0, 1000, 1, 1).select(F.col("id").alias("day_id"), F.array(F.col("id").cast("double")).alias("s"))
+    parts = cluster.in_even_parts(pts, "day_id", 100).rdd.glom().collect()
+    assert len(parts) == 10 and max(map(len, parts)) < 200 and sum(map(len, parts)) == 1000
+    assert all(part == sorted(part) for part in parts)

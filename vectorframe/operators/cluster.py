@@ -31,6 +31,9 @@ from ..functions.vectors import col, nearest_centre
 
 ROUND_DIGITS = 9
 
+# Points that one task of Spark ML keeps in memory: about 100 MB for readings.
+POINTS_PER_TASK = 250_000
+
 
 def start_centres(points: DataFrame, k: int, id_col: str, vector: str = "s") -> list[list[float]]:
     """The vectors of the ``k`` points with the smallest ids (a distributed top-k)."""
@@ -195,12 +198,20 @@ def kmeans_cost_by_k(points: DataFrame, ks: range = range(2, 9), id_col: str = "
     return costs.join(rounds, "k").select("k", "cost", "rounds")
 
 
+def in_even_parts(points: DataFrame, id_col: str, most: int = POINTS_PER_TASK) -> DataFrame:
+    """``points`` in parts of about ``most`` rows, however large the files' own parts are.
+    Rows are dealt and ordered by their id, so seeded sampling repeats."""
+    parts = -(-points.count() // most)
+    return points if parts <= 1 else points.repartition(parts, id_col).sortWithinPartitions(id_col)
+
+
 def kmeans_fit_parallel(points: DataFrame, k: int = 2, vector: str = "s", seed: int = 12345,
-                        max_iter: int = 20) -> list[list[float]]:
+                        max_iter: int = 20, id_col: str = "day_id") -> list[list[float]]:
     """Spark ML k-means with the seeded k-means|| start; centres in lexicographic order."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
+    points = in_even_parts(points.select(id_col, vector), id_col)
     data = points.select(array_to_vector(F.col(vector)).alias("features"))
     model = KMeans(k=k, maxIter=max_iter, seed=seed, initMode="k-means||").fit(data)
     return lexicographic([[float(x) for x in c] for c in model.clusterCenters()])
