@@ -191,6 +191,35 @@ def test_examples_used_to_fit_are_bounded(spark, scratch):
     assert training.place(ex, settings, scratch).count() == 64
 
 
+def test_every_example_is_used_and_workers_grow_instead_of_rounds(spark, scratch):
+    rows = spark.range(12_000).select(
+        F.col("id").alias("image_id"), F.array(F.col("id") % 2 * 2.0 - 1).alias("x"), F.array(F.col("id") % 2 * 1.0, 1.0 - F.col("id") % 2).alias("y"))
+    model = training.fit(rows, training.TrainSettings(layers=(1, 2), workers=2, epochs=1), scratch)
+    placed = spark.read.parquet(f"{scratch}/examples")
+    assert placed.select("image_id").distinct().count() == placed.count() == 12_000
+    found = placed.agg(F.max("slot"), F.count_distinct("worker"), F.count_distinct("worker", "batch", "pos")).first()
+    assert tuple(found) == (14, 10, 12_000)
+    _, p = neural.forward(neural.network_from_table(model), np.array([[1.0], [-1.0]]))
+    assert p[0, 0] > 0.9 and p[1, 1] > 0.9
+
+
+def test_a_task_holds_one_worker_at_a_time():
+    """However many workers a task runs, each is handed on when the next one begins."""
+    worker = pa.array([None] * 3 + [w for w in range(6) for _ in range(5)], pa.int32())
+    table = pa.table({"worker": worker, "row": pa.array(range(33))})
+    taken, found = [], []
+
+    def batches():
+        for batch in table.to_batches(max_chunksize=4):
+            taken.append(len(batch))
+            yield batch
+
+    for w, rows in training._by_worker(batches()):
+        found.append((w, rows["row"].to_pylist()))
+        assert sum(taken) - sum(len(r) for _, r in found) <= 4
+    assert found == [(-1, [0, 1, 2])] + [(w, list(range(3 + 5 * w, 8 + 5 * w))) for w in range(6)]
+
+
 def test_summary_has_one_row_when_nothing_is_scored(spark):
     empty = spark.createDataFrame([], "label int, prediction int, n bigint")
     assert [tuple(r) for r in metrics.summary_metrics(empty).collect()] == [(0, None, None, None, None)]
